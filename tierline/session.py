@@ -28,16 +28,27 @@ def build_session(master: str | None = None, app_name: str = "tierline", conf: d
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir`.
 
-    When the session names none (a local run or a test), a new private
-    folder is made and set, so every later checkpoint of this session lands
-    there.
+    A cluster must name one, since checkpoints and written intermediate
+    tables have to survive the loss of any executor. Only a local session
+    without the setting (a test or a laptop run) gets a new private folder,
+    which is then set so every later checkpoint of the session lands there.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
-        current = spark.sparkContext._jsc.sc().getCheckpointDir()
-        current = current.get() if current.isDefined() else None
+        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+        current = jdir.get() if jdir.isDefined() else None
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         current = tempfile.mkdtemp(prefix="tierline-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
     spark.sparkContext.setCheckpointDir(current)
     return current
+
+
+def work_root(spark: SparkSession) -> str:
+    """Folder for job outputs: `spark.tierline.outputDir`, else a `tierline` folder under the checkpoint root."""
+    out = spark.conf.get("spark.tierline.outputDir", None)
+    if out:
+        return out
+    return checkpoint_root(spark).rstrip("/") + "/tierline"
