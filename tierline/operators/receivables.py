@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_RECEIVABLE_RULES, SECONDS_PER_DAY, ReceivableRules, as_of_epoch
-from ..functions.calendar import is_business_day, is_holiday, is_weekend, next_business_day
+from ..functions.calendar import is_business_day, is_holiday, is_weekend, roll_to_business_day
 from ..functions.columns import (
     MONEY,
     bround_money,
@@ -87,17 +87,15 @@ def key_conflicts(receivables: DataFrame) -> DataFrame:
 # Due dates and status
 
 
-def rolled_due_epoch(due_epoch: Column) -> Column:
-    """Due time moved to the next business day at the same UTC time of day."""
-    day = utc_day(due_epoch)
-    tod = due_epoch - day.cast("long") * SECONDS_PER_DAY
-    rolled_day = next_business_day(F.date_from_unix_date(day))
-    return F.unix_date(rolled_day).cast("long") * SECONDS_PER_DAY + tod
-
-
 def with_rolled_due(receivables: DataFrame) -> DataFrame:
-    """Adds `rolled_due_epoch` (long) from the typed `due_at` timestamp."""
-    return receivables.withColumn("rolled_due_epoch", rolled_due_epoch(epoch_seconds("due_at")))
+    """Adds `rolled_due_epoch` (long): the due time moved to the next business day at the same UTC time of day."""
+    due = epoch_seconds("due_at")
+    df = receivables.withColumn("_due_day", utc_day(due))
+    df = roll_to_business_day(df, "_due_day", "_rolled_day")
+    tod = due - F.col("_due_day").cast("long") * SECONDS_PER_DAY
+    return df.withColumn("rolled_due_epoch", F.col("_rolled_day").cast("long") * SECONDS_PER_DAY + tod).drop(
+        "_due_day", "_rolled_day"
+    )
 
 
 def is_paid() -> Column:

@@ -60,23 +60,22 @@ def _false(c: str) -> Column:
 
 
 def assemble_profiles(
-    active: DataFrame,
+    active_metrics: DataFrame,
     parties: DataFrame,
-    movement_metrics: DataFrame,
     payments: DataFrame,
     as_of=None,
     rules: MovementRules = DEFAULT_MOVEMENT_RULES,
 ) -> DataFrame:
-    """Join the per-code tables onto the active codes and shape the detailed profile.
+    """Join parties and payments onto the metrics of the active codes and shape the detailed profile.
 
-    `active` holds the codes to profile; those without a party drop out.
-    Returns every column of `PROFILE_COLUMNS` plus the details a published
-    document carries (epochs, brand values, payment counts).
+    `active_metrics` holds one metrics row per code to profile; codes
+    without a party drop out. Returns every column of `PROFILE_COLUMNS`
+    plus the details a published document carries (epochs, brand values,
+    payment counts).
     """
     j = (
-        active.select("customer_code")
+        active_metrics
         .join(parties, "customer_code", "inner")
-        .join(movement_metrics, "customer_code", "left")
         .join(payments, "customer_code", "left")
     )
     sales = F.coalesce(F.col("revenue_sales"), F.lit(0))
@@ -164,11 +163,13 @@ def build_profiles(
         customers = customers.join(wanted, "customer_code", "left_semi")
     else:
         wanted = None
+    # The active codes are filtered out of the one metrics table rather than
+    # joined back to it, so the movements are scanned and aggregated once.
     mm = movement_and_brand_metrics(movements, as_of, movement_rules)
-    active = cu.active_codes(mm.filter(F.col("has_sale")).select("customer_code"), allowlist)
+    active = cu.active_codes(mm.filter(F.col("has_sale")), allowlist)
     parties = cu.choose_party(customers)
     payments = payment_metrics(receivables, as_of, receivable_rules, codes=wanted)
-    return assemble_profiles(active, parties, mm, payments, as_of, movement_rules)
+    return assemble_profiles(active, parties, payments, as_of, movement_rules)
 
 
 def flat_profiles(detailed: DataFrame) -> DataFrame:
