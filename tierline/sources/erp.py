@@ -123,11 +123,15 @@ def conform_parties(raw: DataFrame) -> DataFrame:
 def distinct_movements(movements: DataFrame) -> DataFrame:
     """One row per movement id.
 
-    Re-delivered copies are exact, so keeping any one of them is exact. The
-    deduplication shuffles by movement id, which spreads evenly however skewed
-    the customer codes are; apply filters first so fewer rows cross it.
+    Re-delivered copies are exact, whole-row copies, so a whole-row `distinct`
+    keeps one row per movement id. It plans as a plain hash aggregate over
+    the row (map-side combined, code-generated), where deduplicating by the id
+    alone would need a sort-based `first` per column. The shuffle hashes the
+    whole row, movement id included, so it spreads evenly however skewed the
+    customer codes are; apply filters and projections first so fewer rows and
+    columns cross it.
     """
-    return movements.dropDuplicates(["movement_id"])
+    return movements.distinct()
 
 
 def type_movements(raw: DataFrame) -> DataFrame:
