@@ -138,7 +138,7 @@ def quarantine_movements(
     customers: DataFrame,
     rules: MovementRules = DEFAULT_MOVEMENT_RULES,
 ) -> DataFrame:
-    """Movements that cannot count toward any customer metric, with the first failing reason.
+    """Movements that cannot count toward any customer metric: their rows plus the first failing reason.
 
     Reasons, in order: no_code, unknown_code (no party holds the exact code),
     no_time, unknown_event (a near miss of a sale or return name),
@@ -166,7 +166,7 @@ def quarantine_movements(
         .when(sale & ~F.coalesce(F.col("direction") == F.lit("S"), F.lit(False)), F.lit("direction_mismatch"))
         .when(ret & ~F.coalesce(F.col("direction") == F.lit("E"), F.lit(False)), F.lit("direction_mismatch"))
     )
-    return m.select("movement_id", reason.alias("reason")).filter(F.col("reason").isNotNull())
+    return m.select(*movements.columns, reason.alias("reason")).filter(F.col("reason").isNotNull())
 
 
 __all__ = [

@@ -19,6 +19,7 @@ from ..operators import movements as mv
 from ..operators import receivables as rc
 from ..operators.scoring import criteria_rows, score_profiles, summarize_tiers, with_playbook
 from ..sources.tables import ErpTables
+from .outputs import write_table
 from .profile import RUN_COLUMNS, build_profiles, flat_profiles
 
 
@@ -30,18 +31,18 @@ def _t(spark: SparkSession, root: str) -> ErpTables:
 
 
 def parties_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Typed customer table, one row per party."""
-    return _t(spark, root).customers
+    """Typed customer table, one row per party, written as a Parquet table."""
+    return write_table(_t(spark, root).customers, "parties")
 
 
 def movements_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Typed movement table, one row per movement id, text amounts unresolved."""
-    return _t(spark, root).distinct_movements
+    """Typed movement table, one row per movement id, text amounts unresolved, written as a Parquet table."""
+    return write_table(_t(spark, root).distinct_movements, "movements")
 
 
 def receivables_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Typed ledger with raw payment text, a present-payment flag and the parsed payment time."""
-    return _t(spark, root).receivables
+    """Typed ledger with raw payment text, a present-payment flag and the parsed payment time, written as a Parquet table."""
+    return write_table(_t(spark, root).receivables, "receivables")
 
 
 def allowlist_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -88,11 +89,11 @@ def customer_metric_report(spark: SparkSession, root: str, metric: str = "revenu
     t = _t(spark, root)
     m = me.movement_metrics(t.movements, as_of)
     if metric == "revenue_12m":
-        values = me.revenue_12m(m).select("customer_code", F.col("revenue_net").alias("value"))
+        values = me.revenue_12m(m).filter(F.col("revenue_sales") > 0).select("customer_code", F.col("revenue_net").alias("value"))
     elif metric == "purchase_cycles":
-        values = me.purchase_cycles(m, as_of).select("customer_code", F.col("cycles").alias("value"))
+        values = me.purchase_cycles(m, as_of).filter(F.col("cycles") > 0).select("customer_code", F.col("cycles").alias("value"))
     elif metric == "units_net":
-        values = me.units_net(m).select("customer_code", F.col("units_net").alias("value"))
+        values = me.units_net(m).filter(F.col("units_bought") > 0).select("customer_code", F.col("units_net").alias("value"))
     else:
         raise ValueError(f"unknown metric {metric!r}")
     parties = cu.customer_codes(t.customers)
@@ -121,8 +122,10 @@ def movement_amount(spark: SparkSession, root: str) -> DataFrame:
 
 
 def movement_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Sets aside movements that cannot count: writes their rows with the reason, returns id and reason."""
     t = _t(spark, root)
-    return mv.quarantine_movements(t.distinct_movements, t.customers)
+    written = write_table(mv.quarantine_movements(t.distinct_movements, t.customers), "movement_quarantine")
+    return written.select("movement_id", "reason")
 
 
 def purchase_span(spark: SparkSession, root: str) -> DataFrame:
