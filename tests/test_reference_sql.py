@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from tierline.plans import jobs
+from tierline.plans import jobs, stored
 from tierline.plans.reference_sql import available, statement
 
 from .compare import diff, duck, rows_of_duck, rows_of_spark
 
-JOBS = {name: getattr(jobs, name) for name in available() if hasattr(jobs, name)}
+JOBS = {name: getattr(m, name) for name in available() for m in (jobs, stored) if hasattr(m, name)}
 
 
 @pytest.fixture(scope="module")
@@ -23,6 +23,7 @@ def test_every_statement_has_a_job():
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_matches_sql(spark, sf001, con, name):
+    """Same rows, compared without order, at sf0.01."""
     df = JOBS[name](spark, sf001)
     got = rows_of_spark(df)
     want = rows_of_duck(con, statement(name), df.columns)
