@@ -35,6 +35,10 @@ from ..operators.metrics import months_from_mask, movement_and_brand_metrics
 from ..operators.receivables import BUCKETS, payment_metrics
 from ..operators.scoring import classification_struct, score_profiles
 
+# Largest number of requested codes that is broadcast into the fact scans;
+# beyond it the request table is joined like any other table.
+BROADCAST_CODES_LIMIT = 200_000
+
 # Columns of the flat profile table, in order.
 PROFILE_COLUMNS = [
     "customer_code", "customer_id", "name", "registered_date", "first_purchase_date", "last_purchase_date",
@@ -59,6 +63,15 @@ def _false(c: str) -> Column:
     return F.coalesce(F.col(c), F.lit(False))
 
 
+def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_CODES_LIMIT) -> DataFrame:
+    """`broadcast(df)` when it has at most `limit` rows, else `df` unchanged.
+
+    The count is one small job over an already small table; it is what
+    makes the broadcast safe whatever the caller passes in.
+    """
+    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
+
+
 def assemble_profiles(
     active_metrics: DataFrame,
     parties: DataFrame,
@@ -154,11 +167,13 @@ def build_profiles(
 
     Active: a non-empty code with at least one sale movement, on the
     allowlist when one is given (`None` means no limit), held by a party.
-    `codes`, when given, is a small table of requested codes: it is broadcast
-    into the fact scans so only those customers are aggregated.
+    `codes`, when given, is a table of requested codes. Up to
+    `BROADCAST_CODES_LIMIT` distinct codes are broadcast into the fact scans
+    so only those customers are aggregated; a longer list is joined by
+    shuffle like any other table.
     """
     if codes is not None:
-        wanted = F.broadcast(codes.select("customer_code").distinct())
+        wanted = bounded_broadcast(codes.select("customer_code").distinct())
         movements = movements.join(wanted, "customer_code", "left_semi")
         customers = customers.join(wanted, "customer_code", "left_semi")
     else:
