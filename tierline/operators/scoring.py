@@ -239,3 +239,25 @@ def summarize_tiers(scored: DataFrame, tiers: Tiers = DEFAULT_SCORING.tiers, rev
         F.coalesce(F.col("_rev"), F.lit(0)).cast(MONEY).alias("revenue_net"),
         "_order",
     ).orderBy("_order").drop("_order")
+
+
+def tier_transitions(
+    profiles: DataFrame,
+    current: ScoringConfig,
+    proposed: ScoringConfig,
+    key: str = "customer_code",
+) -> DataFrame:
+    """How many profiles would move between tiers if `proposed` replaced `current`.
+
+    Both scorings are projections of the same rows, applied one after the
+    other, so the profiles are read once. One row per (from_tier, to_tier)
+    pair that occurs, with the number of profiles and their share of all
+    profiles (percent, half to even to 2 places).
+    """
+    first = score_profiles(profiles, current).select(*profiles.columns, F.col("tier").alias("from_tier"))
+    second = score_profiles(first, proposed).select(key, "from_tier", F.col("tier").alias("to_tier"))
+    counts = second.groupBy("from_tier", "to_tier").agg(F.count(F.lit(1)).alias("customers"))
+    total = F.sum("customers").over(Window.partitionBy(F.lit(0)))
+    return counts.select(
+        "from_tier", "to_tier", "customers", half_even_pct(F.col("customers"), total).alias("share_pct")
+    )

@@ -9,6 +9,7 @@ documents whose inputs are unusable instead of stopping the run.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as _dt
 import fnmatch
 
@@ -16,9 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
-from ..config import DEFAULT_SCORING, ScoringConfig
+from ..config import DEFAULT_SCORING, Bands, ScoringConfig
 from ..operators import calibration as ca
-from ..operators.scoring import score_profiles
+from ..operators.scoring import score_profiles, tier_transitions
 from ..sources import profiles as sp
 from ..sources.tables import ErpTables
 
@@ -327,3 +328,51 @@ def union_documents(store: DataFrame, pattern: str = "profiles_*.json") -> DataF
 def profiles_union(spark: SparkSession, root: str, pattern: str = "profiles_*.json") -> DataFrame:
     return union_documents(_store(spark, root), pattern)
 
+
+
+# --- suggested bands against the current ones ---------------------------------
+
+
+def suggested_scoring(spark: SparkSession, root: str, current: ScoringConfig = DEFAULT_SCORING) -> ScoringConfig:
+    """`current` with the revenue, volume and punctuality bands suggested by the stored profiles.
+
+    Revenue cuts are the strict percentile bands (P95, P90, P75, P50,
+    truncated), volume cuts P95, P90, P75, P25 (truncated) and punctuality
+    cuts P90, P75, P50, P25 (rounded), as in `revenue_bands_strict`,
+    `volume_bands` and `punctuality_bands`. All twelve order statistics come
+    from one sorted pass over the three populations. A metric whose
+    population is empty keeps its current bands.
+    """
+    wanted = {"revenue": (95, 90, 75, 50), "units": (95, 90, 75, 25), "punctuality": (90, 75, 50, 25)}
+    long_df = metric_values(_store(spark, root)).filter(F.col("metric").isin(list(wanted)))
+    pct = ca.exact_percentiles(long_df, "value", {m: list(ps) for m, ps in wanted.items()}, group="metric")
+
+    def cuts(metric: str, conv) -> list[int] | None:
+        if any((metric, p) not in pct for p in wanted[metric]):
+            return None
+        return [conv(pct[(metric, p)]) for p in wanted[metric]]
+
+    out = current
+    rev = cuts("revenue", ca.truncate_cut)
+    if rev:
+        out = dataclasses.replace(out, revenue=Bands.of(*rev, floor_points=current.revenue.floor_points))
+    vol = cuts("units", ca.truncate_cut)
+    if vol:
+        out = dataclasses.replace(out, volume=Bands.of(*vol, floor_points=current.volume.floor_points))
+    pun = cuts("punctuality", ca.round_cut)
+    if pun:
+        out = dataclasses.replace(out, punctuality=Bands.of(*pun, floor_points=current.punctuality.floor_points))
+    return out
+
+
+def band_change_impact(spark: SparkSession, root: str, current: ScoringConfig = DEFAULT_SCORING) -> DataFrame:
+    """Tier moves of today's profiles if the bands suggested by the stored profiles replaced `current`.
+
+    The profiles are built from the ERP tables as in `jobs.customer_profile`;
+    the suggestion comes from the published profile store. One row per
+    (from_tier, to_tier) pair with customers and their share of all profiles.
+    """
+    from .jobs import customer_profile
+
+    proposed = suggested_scoring(spark, root, current)
+    return tier_transitions(customer_profile(spark, root), current, proposed)
