@@ -20,7 +20,7 @@ import math
 from decimal import ROUND_HALF_EVEN, Decimal
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
@@ -180,32 +180,118 @@ def percentile_bands(
     return _rows(spark, rows, BAND_SCHEMA)
 
 
-def kmeans_cuts(df: DataFrame, value: str, k: int = 5, seeds: tuple[int, ...] = tuple(range(42, 52)), max_iter: int = 100) -> list[int]:
-    """Four highest of k one-dimensional cluster centres, truncated; [] if fewer than k.
+def _value_blocks(x: DataFrame, blocks: int) -> list[tuple[int, float, float]]:
+    """(count, mean, within-block squared error) of up to `blocks` value ranges, in value order.
 
-    Each seed is one MLlib k-means fit (k-means|| start, distributed Lloyd
-    iterations); the fit with the lowest within-cluster squared distance wins.
+    Block edges are approximate quantiles, so every block holds about the
+    same number of values; a population with few distinct values gets one
+    block per value. One sketch pass and one grouped aggregate; the driver
+    receives at most `blocks` rows whatever the population size.
     """
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.feature import Bucketizer
+
+    probs = [i / blocks for i in range(1, blocks)]
+    edges = sorted(set(x.stat.approxQuantile("x", probs, 1.0 / (4 * blocks))))
+    splits = [-math.inf] + edges + [math.inf]
+    binned = Bucketizer(splits=splits, inputCol="x", outputCol="block").transform(x)
+    rows = (
+        binned.groupBy("block")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.avg("x").alias("mean"),
+            (F.var_pop("x") * F.count(F.lit(1))).alias("sse"),
+        )
+        .collect()
+    )
+    return [(r["n"], r["mean"], r["sse"]) for r in sorted(rows, key=lambda r: r["mean"])]
+
+
+def _optimal_runs(blocks: list[tuple[int, float, float]], k: int) -> list[float] | None:
+    """Means of the k runs of consecutive blocks with the least total squared error.
 
-    base = df.select(F.col(value).cast("double").alias("x")).filter(F.col("x").isNotNull())
-    vec = VectorAssembler(inputCols=["x"], outputCol="features").transform(base).select("features")
-    vec = vec.persist(StorageLevel.MEMORY_AND_DISK)
+    Exact dynamic programme over prefix sums (one-dimensional k-means: an
+    optimal partition of sorted values is a set of runs). None when there
+    are fewer than k blocks.
+    """
+    import numpy as np
+
+    b = len(blocks)
+    if b < k:
+        return None
+    n = np.array([r[0] for r in blocks], dtype=float)
+    mean = np.array([r[1] for r in blocks], dtype=float)
+    sse = np.array([r[2] for r in blocks], dtype=float)
+    cn = np.concatenate([[0.0], np.cumsum(n)])
+    cs = np.concatenate([[0.0], np.cumsum(n * mean)])
+    cq = np.concatenate([[0.0], np.cumsum(n * mean * mean)])
+    ce = np.concatenate([[0.0], np.cumsum(sse)])
+
+    def cost(i, j):  # squared error of blocks [i, j), vectorised over i
+        m = cn[j] - cn[i]
+        return ce[j] - ce[i] + (cq[j] - cq[i]) - (cs[j] - cs[i]) ** 2 / m
+
+    best = np.full((k + 1, b + 1), np.inf)
+    start = np.zeros((k + 1, b + 1), dtype=int)
+    best[0, 0] = 0.0
+    for c in range(1, k + 1):
+        for j in range(c, b - (k - c) + 1):
+            i = np.arange(c - 1, j)
+            total = best[c - 1, i] + cost(i, j)
+            t = int(np.argmin(total))
+            best[c, j], start[c, j] = total[t], i[t]
+    means, j = [], b
+    for c in range(k, 0, -1):
+        i = start[c, j]
+        means.append((cs[j] - cs[i]) / (cn[j] - cn[i]))
+        j = i
+    return sorted(means)
+
+
+def _nearest(x: Column, centres: list[float]) -> Column:
+    """Index of the nearest of the sorted `centres`; a value half way goes to the lower one."""
+    mids = [(a + b) / 2 for a, b in zip(centres, centres[1:])]
+    return sum((F.when(x > F.lit(m), 1).otherwise(0) for m in mids), F.lit(0))
+
+
+def kmeans_cuts(df: DataFrame, value: str, k: int = 5, blocks: int = 4096, max_iter: int = 100) -> list[int]:
+    """Four highest of k one-dimensional cluster centres, truncated; [] if fewer than k.
+
+    The centres are those of the partition of the values into k clusters
+    with the least within-cluster squared distance. The values are first
+    summarised into at most `blocks` quantile ranges and the optimal
+    partition of those ranges is solved exactly; Lloyd iterations over the
+    full population then move the boundaries to their exact place. Each
+    iteration is one grouped aggregate whose centres are literals, so it is
+    combined on the map side and no value reaches the driver.
+    """
+    x = df.select(F.col(value).cast("double").alias("x")).filter(F.col("x").isNotNull() & ~F.isnan("x"))
+    x = x.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        n = vec.count()
-        if n < k:
+        if x.limit(k).count() < k:
+            return []
+        centres = _optimal_runs(_value_blocks(x, blocks), k)
+        if centres is None:
             return []
-        best = None
-        for s in seeds:
-            model = KMeans(k=k, seed=s, maxIter=max_iter, tol=1e-9).fit(vec)
-            cost = model.summary.trainingCost
-            if best is None or cost < best[0]:
-                best = (cost, [float(c[0]) for c in model.clusterCenters()])
+        sizes = None
+        for _ in range(max_iter):
+            rows = (
+                x.groupBy(_nearest(F.col("x"), centres).alias("c"))
+                .agg(F.count(F.lit(1)).alias("n"), F.avg("x").alias("mean"))
+                .collect()
+            )
+            # Clusters are runs of the sorted values, so equal sizes mean the
+            # same partition: the centres are final.
+            now = sorted((r["c"], r["n"]) for r in rows)
+            moved = list(centres)
+            for r in rows:
+                moved[r["c"]] = r["mean"]
+            centres = sorted(moved)
+            if now == sizes:
+                break
+            sizes = now
     finally:
-        vec.unpersist()
-    centres = sorted(set(best[1]))
-    if len(centres) < k:
+        x.unpersist()
+    if len(set(centres)) < k:
         return []
     return [int(c) for c in sorted(centres, reverse=True)[:4]]
 
