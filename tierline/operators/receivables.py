@@ -26,6 +26,7 @@ from ..functions.columns import (
     is_true,
     non_empty,
     parse_decimal_text,
+    utc_date,
     utc_day,
 )
 from ..sources.erp import KEY_COLUMNS
@@ -197,6 +198,37 @@ def payment_metrics(
     )
 
 
+def monthly_punctuality(
+    receivables: DataFrame, as_of=None, rules: ReceivableRules = DEFAULT_RECEIVABLE_RULES
+) -> DataFrame:
+    """Per attributed code and month of the rolled due time (`yyyy-MM`, UTC): paid eligible entries.
+
+    Counts the entries paid on time and those paid up to 7 days late, with
+    their shares of the month's paid entries: the same buckets the
+    punctuality score reads, spread over time so a slide shows before the
+    lifetime figure moves. Entries without a due time have no month and are
+    left out. One grouped aggregate on (code, month), combined map-side.
+    """
+    aged = attribute_receivables(aged_receivables(receivables, as_of, rules)).filter(
+        (F.col("status") == PAID) & F.col("rolled_due_epoch").isNotNull()
+    )
+    month = F.date_format(utc_date("rolled_due_epoch"), "yyyy-MM")
+    counts = aged.groupBy("customer_code", month.alias("month")).agg(
+        F.count(F.lit(1)).alias("paid"),
+        _count_if(F.col("bucket") == "on_time").alias("on_time"),
+        _count_if(F.col("bucket") == "late_7").alias("late_7"),
+    )
+    return counts.select(
+        "customer_code",
+        "month",
+        "paid",
+        "on_time",
+        "late_7",
+        half_even_pct("on_time", "paid").alias("on_time_pct"),
+        half_even_pct(F.col("on_time") + F.col("late_7"), "paid").alias("within_7_pct"),
+    )
+
+
 def receivable_summary(metrics: DataFrame) -> DataFrame:
     return metrics.select(
         "customer_code", "entries", "paid", "upcoming", "overdue",

@@ -261,3 +261,28 @@ def tier_transitions(
     return counts.select(
         "from_tier", "to_tier", "customers", half_even_pct(F.col("customers"), total).alias("share_pct")
     )
+
+
+def brand_mix_by_tier(scored: DataFrame) -> DataFrame:
+    """Net brand value per tier: which brands the customers of each tier buy.
+
+    `scored` holds one row per customer with `tier` and `brand_values`
+    (brand, net_value) of the brands the customer bought. One row per
+    (tier, brand) with the number of customers, their summed net value and
+    its share of the tier's total net value (percent, half to even to 2
+    places; 0 when the total is 0). A customer adds one entry per brand, so
+    the explode is bounded by the number of brand labels, and the share
+    window holds one tier's brand rows.
+    """
+    items = scored.select("tier", F.explode("brand_values").alias("b"))
+    agg = items.groupBy("tier", F.col("b.brand").alias("brand")).agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("b.net_value").alias("_net"),
+    )
+    total = F.sum("_net").over(Window.partitionBy("tier"))
+    share = F.when(total == 0, F.lit(0).cast("decimal(9,2)")).otherwise(
+        F.bround(F.col("_net") * F.lit(100) / total, 2).cast("decimal(9,2)")
+    )
+    return agg.select(
+        "tier", "brand", "customers", F.col("_net").cast(MONEY).alias("net_value"), share.alias("share_pct")
+    )

@@ -17,7 +17,7 @@ from ..operators import customers as cu
 from ..operators import metrics as me
 from ..operators import movements as mv
 from ..operators import receivables as rc
-from ..operators.scoring import criteria_rows, score_profiles, summarize_tiers, with_playbook
+from ..operators.scoring import brand_mix_by_tier, criteria_rows, score_profiles, summarize_tiers, with_playbook
 from ..sources.tables import ErpTables
 from .outputs import write_table
 from .profile import RUN_COLUMNS, build_profiles, flat_profiles
@@ -207,6 +207,11 @@ def _payments(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return rc.payment_metrics(_t(spark, root).receivables, as_of)
 
 
+def payment_trend(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Per customer and due month: paid entries, on time and up to 7 days late, with shares."""
+    return rc.monthly_punctuality(_t(spark, root).receivables, as_of)
+
+
 def receivable_summary(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return rc.receivable_summary(_payments(spark, root, as_of))
 
@@ -291,6 +296,11 @@ def tier_summary(spark: SparkSession, root: str, config: ScoringConfig = DEFAULT
     return summarize_tiers(scored(spark, root, config=config), config.tiers)
 
 
+def brand_tier_mix(spark: SparkSession, root: str, config: ScoringConfig = DEFAULT_SCORING) -> DataFrame:
+    """Net brand value per tier, from the brand lists of the scored profiles (one movement pass)."""
+    return brand_mix_by_tier(score_profiles(detailed_profiles(spark, root), config))
+
+
 def run_columns(scored_df: DataFrame) -> DataFrame:
     return scored_df.select(*RUN_COLUMNS)
 
