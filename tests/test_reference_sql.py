@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from tierline.plans import jobs, stored
@@ -28,3 +30,26 @@ def test_matches_sql(spark, sf001, con, name):
     got = rows_of_spark(df)
     want = rows_of_duck(con, statement(name), df.columns)
     assert got == want, diff(got, want)
+
+
+@pytest.fixture(scope="module")
+def odd_dir(data_dir):
+    """Small tables with nulls, repeated rows and repeated keys, beside the scale folders."""
+    folder = os.path.join(data_dir, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables beside the scale folders")
+    return folder
+
+
+@pytest.fixture(scope="module")
+def odd_con(odd_dir):
+    return duck(odd_dir)
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_matches_sql_on_odd_rows(spark, odd_dir, odd_con, name):
+    """Same rows on the tables with nulls, repeated rows and repeated keys."""
+    df = JOBS[name](spark, odd_dir)
+    got = rows_of_spark(df)
+    want = rows_of_duck(odd_con, statement(name), df.columns)
+    assert got == want, diff(got, want)
