@@ -178,12 +178,31 @@ def build_profiles(
         customers = customers.join(wanted, "customer_code", "left_semi")
     else:
         wanted = None
+    mm = movement_and_brand_metrics(movements, as_of, movement_rules)
+    return profiles_from_metrics(mm, customers, receivables, allowlist, as_of, wanted, movement_rules, receivable_rules)
+
+
+def profiles_from_metrics(
+    movement_metrics: DataFrame,
+    customers: DataFrame,
+    receivables: DataFrame,
+    allowlist: DataFrame | None = None,
+    as_of=None,
+    codes: DataFrame | None = None,
+    movement_rules: MovementRules = DEFAULT_MOVEMENT_RULES,
+    receivable_rules: ReceivableRules = DEFAULT_RECEIVABLE_RULES,
+) -> DataFrame:
+    """Detailed profiles from per-code movement metrics (`movement_and_brand_metrics`).
+
+    A run that commits the metrics first builds its profiles and its report
+    of skipped customers from the same table, so the movements are scanned
+    and aggregated once. `codes` is an already bounded table of wanted codes.
+    """
     # The active codes are filtered out of the one metrics table rather than
     # joined back to it, so the movements are scanned and aggregated once.
-    mm = movement_and_brand_metrics(movements, as_of, movement_rules)
-    active = cu.active_codes(mm.filter(F.col("has_sale")), allowlist)
+    active = cu.active_codes(movement_metrics.filter(F.col("has_sale")), allowlist)
     parties = cu.choose_party(customers)
-    payments = payment_metrics(receivables, as_of, receivable_rules, codes=wanted)
+    payments = payment_metrics(receivables, as_of, receivable_rules, codes=codes)
     return assemble_profiles(active, parties, payments, as_of, movement_rules)
 
 
