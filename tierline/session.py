@@ -12,6 +12,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # The movement stream remembers every movement id it has seen, so its
+    # state grows with the data: keep it in RocksDB on local disk (snapshotted
+    # to the checkpoint) rather than on the executor heap.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
