@@ -24,9 +24,9 @@ MAX_TEXTS = 400
 EXCERPT = 280
 #: Texts are compressed in pieces of so many characters, so that the lead does not depend on their length.
 PIECE = 4096
-LEVEL = 3
+LEVEL = 6
 #: Least lead over the runner-up, as a share of the runner-up's size, for an accepted prediction.
-MIN_MARGIN = 0.02
+MIN_MARGIN = 0.003
 #: How sharply relative size differences turn into a score.
 SHARPNESS = 40.0
 
