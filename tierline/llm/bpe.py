@@ -26,7 +26,7 @@ from .tables import documents
 
 #: How a text is split before merging; no token crosses these borders.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SPACE = r"\t-\r \u0085   -     　"
+SPACE = r"\t-\r \u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 ENCODED = StructType().add("n_tokens", "long").add("ids_sha256", "string").add("decoded_sha256", "string")
 

@@ -158,7 +158,7 @@ def pack(rows: DataFrame, window: int = WINDOW, block: int = BLOCK) -> DataFrame
         part = part.sort_values(["length", "doc_id", "start"], ascending=[False, True, True], kind="stable", ignore_index=True)
         whole = int((part["length"] >= window).sum())
         place = np.concatenate([np.arange(whole), whole + shared_out(part["length"].to_numpy()[whole:], window)])
-        part["sequence_id"] = (part["block"].astype("int64") << 32) + place
+        part["sequence_id"] = part["block"].astype("int64") * (1 << 32) + place
         part["offset"] = part.groupby("sequence_id")["length"].cumsum() - part["length"]
         return part.drop(columns="block")
 
