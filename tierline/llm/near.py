@@ -36,7 +36,7 @@ DEPTHS = (3, 6)
 #: Distinct documents in a node that branches further.
 CROWDED = 64
 #: Smallest shingles kept of each document, in as many random orders.
-ORDERS = 128
+ORDERS = 256
 #: Standard deviations that an estimate may fall short of the least similarity.
 SLACK = 3.0
 #: Documents of one node that a task compares at a time.
@@ -60,8 +60,8 @@ def shingles(text: bytes, width: int) -> np.ndarray:
 def smallest(hashes: np.ndarray) -> np.ndarray:
     """The smallest value of a set in each random order."""
     out = np.full(ORDERS, np.iinfo(np.uint64).max, dtype=np.uint64)
-    for at in range(0, len(hashes), 256):
-        part = hashes[at : at + 256, None] ^ _FLIP
+    for at in range(0, len(hashes), 128):
+        part = hashes[at : at + 128, None] ^ _FLIP
         part *= _FACTOR
         np.minimum(out, part.min(axis=0), out=out)
     return out
