@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 
 from .attention import Model, train
 from .bpe import SPLIT
-from .tables import documents, in_holdout, written
+from .tables import documents, in_holdout, sampled, written
 from .words import word_hashes
 
-#: Texts sampled to train the attention model, at most, and characters taken from each.
+#: Texts sampled to train the attention model, about, and characters taken from each.
 MAX_TEXTS = 4000
 EXCERPT = 3000
 #: Most frequent words whose counts every task holds. The counts of all others are joined.
@@ -102,10 +102,26 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("text").cast("binary").alias("text")).mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def most_frequent(counts: DataFrame, at_most: int = FREQUENT) -> tuple[np.ndarray, np.ndarray]:
+    """Words and counts of at most `at_most` words, ordered by word: all whose count is above some limit."""
+    step = F.floor(16 * F.log2("n"))
+    sizes = counts.groupBy(step.alias("step")).agg(F.count("*").alias("words"), F.min("n").alias("least")).orderBy(F.desc("step")).collect()
+    least, words = None, 0
+    for r in sizes:
+        words += r.words
+        if words > at_most:
+            break
+        least = r.least
+    if least is None:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    top = counts.where(F.col("n") >= least).toPandas().sort_values("word")
+    return top["word"].to_numpy(np.int64), top["n"].to_numpy(np.int64)
+
+
 def fit(docs: DataFrame, subwords: Subwords, max_texts: int = MAX_TEXTS) -> Model:
-    """Train on the middle of at most `max_texts` texts, taken in the order of a hash of their id."""
+    """Train on the middle of about `max_texts` texts, chosen by a hash of their id."""
     excerpt = F.expr(f"substring(text, greatest(1, length(text) div 2 - {EXCERPT // 2}), {EXCERPT})").alias("text")
-    rows = docs.where("text IS NOT NULL").select("doc_id", excerpt).orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(max_texts).collect()
+    rows = sorted(sampled(docs.where("text IS NOT NULL"), "doc_id", max_texts).select("doc_id", excerpt).collect())
     ids = array("q")
     for r in rows:
         for word in r.text.encode().lower().split():
@@ -129,8 +145,7 @@ def score_documents(docs: DataFrame, ranks: str) -> DataFrame:
     words, vocabulary = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     ends = training.count()
     total, vocabulary = words + ends, vocabulary + (ends > 0)
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas().sort_values("word")
-    frequent = top["word"].to_numpy(np.int64), top["n"].to_numpy(np.int64)
+    frequent = most_frequent(counts)
     model = fit(training, Subwords(ranks))
     below = float(np.log10(total + vocabulary + 1))
 

@@ -29,3 +29,15 @@ def written(df: DataFrame, name: str) -> DataFrame:
 def in_holdout(doc_id, modulus: int, remainder: int):
     """Whether a document is held out of training: by the CRC-32 of its id as text."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % modulus == remainder
+
+
+def sampled(df: DataFrame, column: str, about: int) -> DataFrame:
+    """About `about` rows, chosen by a hash of `column`; never more than twice as many.
+
+    The choice needs no order over all rows, so tasks send the driver no more
+    than their share of the sample.
+    """
+    rows = df.count()
+    if rows <= about:
+        return df
+    return df.where(F.pmod(F.xxhash64(column, F.lit(1)), F.lit(rows)) < about).limit(2 * about)
