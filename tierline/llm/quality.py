@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import documents
+from .tables import documents, sampled
 from .words import IN_WORD, RADIX, SPACES, window_hashes, word_hashes
 
 SYMBOLS = b"#*$%&|<>"
@@ -23,7 +23,7 @@ MIN_WORDS = 20
 MAX_REPEATED_PCT = 30
 #: `n_fresh_words` counts distinct words within blocks of so many, so that its share does not fall with a text's length.
 BLOCK = 64
-#: Labelled rows that the rules are fitted on, at most.
+#: Labelled rows that the rules are fitted on, about.
 MAX_LABELLED = 20_000
 
 _IS_SYMBOL = np.zeros(256, dtype=bool)
@@ -199,17 +199,13 @@ def learn_rules(x: dict[str, np.ndarray], bad: np.ndarray, min_precision: float
 def fit_rules(stats: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED, **options) -> list[Rule]:
     """Rules from labelled rows: label 0 is low quality, 1 is good, null is no label.
 
-    At most `max_labelled` rows, taken in the order of a hash of their id, are
-    brought to the driver as a few numbers each.
+    About `max_labelled` rows, chosen by a hash of their id, are brought to the
+    driver as a few numbers each.
     """
     made = features()
-    rows = (
-        stats.join(labels.select(F.col("doc_id").cast("long"), "quality").where("quality IS NOT NULL"), "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_labelled)
-        .select("quality", *[c.alias(k) for k, c in made.items()])
-        .toPandas()
-    )
+    chosen = sampled(labels.select(F.col("doc_id").cast("long"), "quality").where("quality IS NOT NULL"), "doc_id", max_labelled)
+    rows = stats.join(chosen, "doc_id").select("doc_id", "quality", *[c.alias(k) for k, c in made.items()]).toPandas()
+    rows = rows.sort_values(list(rows.columns), ignore_index=True)
     return learn_rules({k: rows[k].to_numpy(float) for k in made}, rows["quality"].to_numpy() == 0, **options)
 
 
@@ -225,7 +221,7 @@ def rejected_by(rules: list[Rule]) -> Column:
     return out
 
 
-def quality_verdicts(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
+def quality_verdicts(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED, **options) -> DataFrame:
     """Statistics and verdict of every document, one row each.
 
     `base_failed` marks texts that are too short or mostly repeat themselves;
@@ -233,10 +229,9 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, **options) -> DataFrame
     neither applies. Null and empty texts fail the base check. Repeated rows
     each get their own result, and extra columns of `docs` are ignored.
     """
-    labelled = docs.select("doc_id", "text").join(
-        labels.where("quality IS NOT NULL").select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(options.get("max_labelled", MAX_LABELLED)), "doc_id", "left_semi"
-    )
-    rules = fit_rules(text_statistics(labelled), labels, **options)
+    chosen = sampled(labels.where("quality IS NOT NULL"), "doc_id", max_labelled)
+    labelled = docs.select("doc_id", "text").join(chosen.select("doc_id"), "doc_id", "left_semi")
+    rules = fit_rules(text_statistics(labelled), chosen, max_labelled, **options)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PCT * F.col("n_words"))
     return (
         text_statistics(docs)
