@@ -109,14 +109,14 @@ def sketches(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _tree_nodes(sets: DataFrame) -> DataFrame:
-    """`node`, `size` and `key` of the distinct sets in every node that holds more than one."""
-    rows = sets.select("key", F.explode("nodes").alias("n")).select("key", "n.near", "n.far")
+    """`node`, `tree`, `size` and `key` of the distinct sets in every node that holds more than one."""
+    rows = sets.select("key", F.posexplode("nodes").alias("tree", "n")).select("key", "tree", "n.near", "n.far")
     first = rows.groupBy("near").agg(F.count("*").alias("size")).where("size > 1")
     rows = rows.join(first, "near")
-    small = rows.where(F.col("size") <= CROWDED).select(F.col("near").alias("node"), "size", "key")
-    crowded = rows.where(F.col("size") > CROWDED).select(F.col("far").alias("node"), "key")
+    small = rows.where(F.col("size") <= CROWDED).select(F.col("near").alias("node"), "tree", "size", "key")
+    crowded = rows.where(F.col("size") > CROWDED).select(F.col("far").alias("node"), "tree", "key")
     second = crowded.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
-    return small.union(crowded.join(second, "node").select("node", "size", "key"))
+    return small.union(crowded.join(second, "node").select("node", "tree", "size", "key"))
 
 
 def _pairs_within(starts: np.ndarray, ends: np.ndarray, reach: int | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -129,11 +129,14 @@ def _pairs_within(starts: np.ndarray, ends: np.ndarray, reach: int | None) -> It
         yield at, at + apart
 
 
-def _compared(group: np.ndarray, component: np.ndarray, probe: np.ndarray, signature: np.ndarray, percent: int, reach: int | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _compared(rows: dict[str, np.ndarray], percent: int, reach: int | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Positions and matches of the pairs in each group that may be similar and lie in different components.
 
-    One of a pair has to be a probe. With a reach, only the best later match of each row is returned.
+    One of a pair has to be a probe. With a reach, only the best later match of
+    each row is returned. Without one, a pair that already met in an earlier
+    tree is left to that tree.
     """
+    group, component, probe, signature, tree, far = (rows[c] for c in ("group", "component", "probe", "signature", "tree", "far"))
     edges = np.flatnonzero(np.diff(group)) + 1
     starts, ends = np.concatenate([[0], edges]), np.concatenate([edges, [len(group)]])
     least = percent / 100
@@ -146,6 +149,9 @@ def _compared(group: np.ndarray, component: np.ndarray, probe: np.ndarray, signa
             x, y = a[at : at + (1 << 16)], b[at : at + (1 << 16)]
             same = (signature[x] == signature[y]).sum(axis=1)
             near = same >= cut
+            if not reach:
+                x, y, same = x[near], y[near], same[near]
+                near = ~((far[x] == far[y]) & (np.arange(TREES) < tree[x, None])).any(axis=1)
             found.append(np.stack([x[near], y[near], same[near]]))
     if not found:
         return (np.empty(0, np.int64),) * 3
@@ -159,7 +165,7 @@ def _compared(group: np.ndarray, component: np.ndarray, probe: np.ndarray, signa
 
 
 def _candidates(members: DataFrame, percent: int, reach: int | None = None) -> DataFrame:
-    """Pairs a < b of keys that may be similar, from rows of (node, block, key, component, probe, signature)."""
+    """Pairs a < b of keys that may be similar, from rows of (node, tree, block, key, component, probe, signature, far)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
@@ -176,12 +182,14 @@ def _candidates(members: DataFrame, percent: int, reach: int | None = None) -> D
     def compare(table: pa.Table) -> pa.RecordBatch:
         table = table.combine_chunks()
         key = table["key"].to_numpy()
-        signature = np.frombuffer(b"".join(table["signature"].to_pylist()), dtype=np.uint8).reshape(-1, ORDERS)
-        a, b, same = _compared(table["group"].to_numpy(), table["component"].to_numpy(), table["probe"].to_numpy(), signature, percent, reach)
+        rows = {c: table[c].to_numpy() for c in ("group", "component", "probe", "tree")}
+        rows["signature"] = np.frombuffer(b"".join(table["signature"].to_pylist()), dtype=np.uint8).reshape(-1, ORDERS)
+        rows["far"] = table["far"].combine_chunks().flatten().to_numpy().reshape(-1, TREES)
+        a, b, same = _compared(rows, percent, reach)
         a, b = key[a], key[b]
         return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(same.astype(np.int64))], names=["a", "b", "same"])
 
-    rows = members.select(F.xxhash64("node", "block").alias("group"), "key", "component", "probe", "signature")
+    rows = members.select(F.xxhash64("node", "block").alias("group"), "key", "component", "probe", "tree", "signature", "far")
     found = rows.repartition("group").sortWithinPartitions("group", "key").mapInArrow(run, "a long, b long, same long")
     return found.groupBy("a", "b").agg(F.max("same").alias("same"))
 
@@ -223,11 +231,11 @@ def near_copies(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) ->
     rows = written(sketches(docs, width), "sketches")
     sets = written(rows.where("n_shingles > 0").dropDuplicates(["key"]), "sets")
     nodes = written(_tree_nodes(sets), "tree-nodes")
-    signed = sets.select("key", "signature")
+    signed = sets.select("key", "signature", F.col("nodes.far").alias("far"))
 
     # First round: the best match of each document among its neighbours in each node.
     block = F.pmod(F.xxhash64("key", "node"), F.ceil(F.col("size") / BLOCK))
-    members = nodes.select("node", block.alias("block"), "key", F.col("key").alias("component"), F.lit(True).alias("probe")).join(signed, "key")
+    members = nodes.select("node", "tree", block.alias("block"), "key", F.col("key").alias("component"), F.lit(True).alias("probe")).join(signed, "key")
     best = written(_candidates(members, percent, REACH), "best-matches")
     used = best.select(F.col("a").alias("key")).union(best.select(F.col("b").alias("key"))).distinct()
     texts = _texts(docs, sets, used)
@@ -235,14 +243,14 @@ def near_copies(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) ->
 
     # Second round: all pairs of a node that are still in different components.
     roots = components(links)
-    labelled = nodes.join(roots, "key", "left").select("node", "size", "key", F.coalesce("root", "key").alias("component"))
+    labelled = nodes.join(roots, "key", "left").select("node", "tree", "size", "key", F.coalesce("root", "key").alias("component"))
     parts = labelled.groupBy("node", "component").agg(F.count("*").alias("n"))
     mixed = parts.groupBy("node").agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
     left = written(labelled.join(mixed.select("node", F.col("main.component").alias("main")), "node").withColumn("probe", F.col("component") != F.col("main")), "unlinked")
     blocks = F.ceil(F.col("size") / BLOCK)
     # Rows outside a node's main component meet all of its blocks; the others stay in their own.
     spread = F.when(F.col("probe"), F.sequence(F.lit(0).cast("long"), blocks - 1)).otherwise(F.array(F.pmod(F.xxhash64("key", "node"), blocks)))
-    members = left.select("node", F.explode(spread).alias("block"), "key", "component", "probe").join(signed, "key")
+    members = left.select("node", "tree", F.explode(spread).alias("block"), "key", "component", "probe").join(signed, "key")
     rest = written(_candidates(members, percent).join(best, ["a", "b"], "left_anti"), "other-matches")
     used = rest.select(F.col("a").alias("key")).union(rest.select(F.col("b").alias("key"))).distinct()
     links = links.union(_confirmed(rest, _texts(docs, sets, used), width, percent))
