@@ -181,17 +181,21 @@ def percentile_bands(
 
 
 def _value_blocks(x: DataFrame, blocks: int) -> list[tuple[int, float, float]]:
-    """(count, mean, within-block squared error) of up to `blocks` value ranges, in value order.
+    """(count, mean, within-block squared error) of up to twice `blocks` value ranges, in value order.
 
-    Block edges are approximate quantiles, so every block holds about the
-    same number of values; a population with few distinct values gets one
-    block per value. One sketch pass and one grouped aggregate; the driver
-    receives at most `blocks` rows whatever the population size.
+    Half of the edges are approximate quantiles, so dense ranges are cut
+    finely. The others are evenly spaced in magnitude, so a long tail of few
+    large values, which holds most of the squared error, gets blocks of its
+    own. One sketch pass and two aggregates; the driver receives no more than
+    the blocks, whatever the population size.
     """
     from pyspark.ml.feature import Bucketizer
 
     probs = [i / blocks for i in range(1, blocks)]
     edges = sorted(set(x.stat.approxQuantile("x", probs, 1.0 / (4 * blocks))))
+    low, high = x.agg(F.min("x"), F.max("x")).first()
+    low, high = math.asinh(low), math.asinh(high)
+    edges = sorted({*edges, *(math.sinh(low + (high - low) * i / blocks) for i in range(1, blocks))})
     splits = [-math.inf] + edges + [math.inf]
     binned = Bucketizer(splits=splits, inputCol="x", outputCol="block").transform(x)
     rows = (
@@ -253,12 +257,12 @@ def _nearest(x: Column, centres: list[float]) -> Column:
     return sum((F.when(x > F.lit(m), 1).otherwise(0) for m in mids), F.lit(0))
 
 
-def kmeans_cuts(df: DataFrame, value: str, k: int = 5, blocks: int = 4096, max_iter: int = 100) -> list[int]:
+def kmeans_cuts(df: DataFrame, value: str, k: int = 5, blocks: int = 2048) -> list[int]:
     """Four highest of k one-dimensional cluster centres, truncated; [] if fewer than k.
 
     The centres are those of the partition of the values into k clusters
     with the least within-cluster squared distance. The values are first
-    summarised into at most `blocks` quantile ranges and the optimal
+    summarised into ranges (see `_value_blocks`) and the optimal
     partition of those ranges is solved exactly; Lloyd iterations over the
     full population then move the boundaries to their exact place. Each
     iteration is one grouped aggregate whose centres are literals, so it is
@@ -273,7 +277,7 @@ def kmeans_cuts(df: DataFrame, value: str, k: int = 5, blocks: int = 4096, max_i
         if centres is None:
             return []
         sizes = None
-        for _ in range(max_iter):
+        while True:  # each step lowers the squared error, so it ends
             rows = (
                 x.groupBy(_nearest(F.col("x"), centres).alias("c"))
                 .agg(F.count(F.lit(1)).alias("n"), F.avg("x").alias("mean"))

@@ -52,15 +52,19 @@ def eligible_receivables(receivables: DataFrame, rules: ReceivableRules = DEFAUL
 
 
 def open_amount() -> Column:
-    """Open amount: net text when present and non-empty (0 if unreadable), else a non-zero initial amount, else 0."""
+    """Open amount: net text when present and non-empty (0 if unreadable), else a non-zero initial amount, else 0.
+
+    An amount too large for money counts as unreadable.
+    """
     net = F.col("net_amount")
     init = F.col("initial_amount")
-    return F.bround(
+    amount = F.bround(
         F.when(non_empty(net), F.coalesce(parse_decimal_text(net), F.lit(0)))
         .when(init.isNotNull() & (init != 0), init)
         .otherwise(F.lit(0)),
         2,
-    ).cast(MONEY)
+    )
+    return F.coalesce(amount.try_cast(MONEY), F.lit(0).cast(MONEY))
 
 
 def attributed_codes() -> Column:
@@ -115,8 +119,8 @@ def status(as_of=None) -> Column:
 
 
 def delay_days() -> Column:
-    """(payment time - rolled due) in fractional days; null if either is missing."""
-    return (epoch_seconds("paid_time") - F.col("rolled_due_epoch")) / F.lit(float(SECONDS_PER_DAY))
+    """(payment time - rolled due) in fractional days, to the microsecond; null if either is missing."""
+    return (F.unix_micros("paid_time") / F.lit(1e6) - F.col("rolled_due_epoch")) / F.lit(float(SECONDS_PER_DAY))
 
 
 def delay_bucket(delay: Column) -> Column:

@@ -249,7 +249,7 @@ def rescore_documents(store: DataFrame, config: ScoringConfig = DEFAULT_SCORING)
         "source_file",
         "imported_at",
         num("$.revenue.net", "decimal(18,2)", 0).alias("revenue_net"),
-        F.when(cyc == F.floor(cyc), cyc.cast("int")).otherwise(F.lit(0)).alias("cycles"),
+        F.coalesce(F.when(cyc == F.floor(cyc), cyc.try_cast("int")), F.lit(0)).alias("cycles"),
         (num("$.payments.on_time_pct", "decimal(12,2)", 0) + num("$.payments.late_7_pct", "decimal(12,2)", 0)).alias("punctuality_pct"),
         num("$.units.net", "decimal(18,4)", 0).alias("units_net"),
         num("$.brand_count", "int", 0).alias("brand_count"),
@@ -296,6 +296,11 @@ def stored_profile_latest(spark: SparkSession, root: str) -> DataFrame:
     return latest_documents(_store(spark, root))
 
 
+def utc_literal(time: _dt.datetime) -> Column:
+    """A point in time; one without a zone is in UTC, whatever the zone of the machine."""
+    return F.lit(time if time.tzinfo else time.replace(tzinfo=_dt.timezone.utc)).cast("timestamp")
+
+
 def stamp_lineage(store: DataFrame, imported_at: _dt.datetime) -> DataFrame:
     """Valid documents with a code, stamped with their source file and the import time."""
     docs = sp.valid_documents(store).filter(F.col("body_code").isNotNull())
@@ -303,11 +308,11 @@ def stamp_lineage(store: DataFrame, imported_at: _dt.datetime) -> DataFrame:
         "doc_id",
         F.col("body_code").alias("customer_code"),
         F.col("source_file").alias("_source_file"),
-        F.lit(imported_at).cast("timestamp").alias("_imported_at"),
+        utc_literal(imported_at).alias("_imported_at"),
     )
 
 
-DEFAULT_IMPORT_TIME = _dt.datetime(2025, 7, 1, 0, 0, 0)
+DEFAULT_IMPORT_TIME = _dt.datetime(2025, 7, 1, tzinfo=_dt.timezone.utc)
 
 
 def import_lineage(spark: SparkSession, root: str, imported_at: _dt.datetime = DEFAULT_IMPORT_TIME) -> DataFrame:

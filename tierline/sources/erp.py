@@ -165,7 +165,8 @@ def conform_receivables(raw: DataFrame) -> DataFrame:
     for empty, zero or non-numeric text. Flags keep their nulls.
     """
     paid_num = parse_decimal_text("paid_at")
-    paid_secs = F.when(paid_num.isNull() | (paid_num == 0), F.lit(None)).otherwise(paid_num)
+    # Times beyond the year 9999 (such as milliseconds taken for seconds) and before year 1 are unreadable.
+    paid_secs = F.when((paid_num != 0) & paid_num.between(-62_135_596_800, 253_402_300_799), F.round(paid_num, 6))
     return raw.select(
         "entry_id",
         *KEY_COLUMNS,

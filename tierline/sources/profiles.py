@@ -22,8 +22,8 @@ V = "_doc"
 def parse_documents(df: DataFrame, body: str = "body") -> DataFrame:
     """Adds the parsed document `_doc` (variant) and `ok` (valid JSON object)."""
     v = F.try_parse_json(F.col(body))
-    is_object = F.coalesce(F.ltrim(F.col(body)).startswith("{"), F.lit(False))
-    return df.withColumns({V: v}).withColumn("ok", F.col(V).isNotNull() & is_object)
+    is_object = F.coalesce(F.schema_of_variant(F.col(V)).startswith("OBJECT"), F.lit(False))
+    return df.withColumns({V: v}).withColumn("ok", is_object)
 
 
 def field(path: str, dtype: str) -> Column:

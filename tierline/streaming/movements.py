@@ -46,12 +46,11 @@ class StreamLayout:
 
 
 def movement_stream(spark: SparkSession, folder: str, pattern: str = "movements*.parquet", files_per_trigger: int = 1) -> DataFrame:
-    """Raw movements of the Parquet files in `folder` whose names match `pattern`, as a stream."""
+    """Raw movements of the Parquet files, or folders of part files, in `folder` whose names match `pattern`, as a stream."""
     return (
         spark.readStream.schema(RAW_MOVEMENTS)
         .option("maxFilesPerTrigger", files_per_trigger)
-        .option("pathGlobFilter", pattern)
-        .parquet(folder)
+        .parquet(f"{folder.rstrip('/')}/{pattern}")
     )
 
 
