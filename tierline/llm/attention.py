@@ -42,7 +42,7 @@ class Model:
         q = (x.reshape(-1, d) @ self.project).reshape(n, WINDOW, 3 * d)
         a = np.matmul(q[..., :d], q[..., d : 2 * d].transpose(0, 2, 1))
         a *= np.float32(d**-0.5)
-        np.minimum(a, np.float32(60), out=a)
+        np.clip(a, np.float32(-60), np.float32(60), out=a)
         np.exp(a, out=a)
         a *= MASK
         total = a.sum(axis=2, keepdims=True)
