@@ -108,8 +108,3 @@ def half_even_pct(count: str | Column, total: str | Column) -> Column:
 def bround_money(c: str | Column) -> Column:
     """Round half to even to two places and type as money."""
     return F.bround(col(c), 2).cast(MONEY)
-
-
-def zero_if_null(c: str | Column, dtype=None) -> Column:
-    out = F.coalesce(col(c), F.lit(0))
-    return out.cast(dtype) if dtype is not None else out

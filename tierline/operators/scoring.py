@@ -180,7 +180,7 @@ PLAYBOOK: dict[str, tuple[str, tuple[str, ...]]] = {
         ),
     ),
     "Prata": (
-        "Regular customers with moderate revenue or frequency and room to develop.",
+        "Score from the middle of the scale: one or two criteria hold the customer back.",
         (
             "Send targeted campaigns for best-selling brands",
             "Encourage smaller, more frequent orders",
@@ -189,7 +189,7 @@ PLAYBOOK: dict[str, tuple[str, tuple[str, ...]]] = {
         ),
     ),
     "Bronze": (
-        "Occasional or new customers, or customers with payment issues.",
+        "Low points on most criteria, whether from few purchases, little volume or late payments.",
         (
             "Re-engage with a reactivation offer",
             "Check credit use before new orders",

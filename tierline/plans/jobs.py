@@ -299,8 +299,3 @@ def tier_summary(spark: SparkSession, root: str, config: ScoringConfig = DEFAULT
 def brand_tier_mix(spark: SparkSession, root: str, config: ScoringConfig = DEFAULT_SCORING) -> DataFrame:
     """Net brand value per tier, from the brand lists of the scored profiles (one movement pass)."""
     return brand_mix_by_tier(score_profiles(detailed_profiles(spark, root), config))
-
-
-def run_columns(scored_df: DataFrame) -> DataFrame:
-    return scored_df.select(*RUN_COLUMNS)
-

@@ -214,7 +214,3 @@ def scored_profiles(detailed: DataFrame, config: ScoringConfig = DEFAULT_SCORING
     """Detailed profiles with criterion points, score, tier and the nested classification."""
     scored = score_profiles(detailed, config)
     return scored.withColumn("classification", classification_struct(config))
-
-
-def run_rows(scored: DataFrame) -> DataFrame:
-    return scored.select(*RUN_COLUMNS)

@@ -194,8 +194,3 @@ def conform_allowlist(raw: DataFrame) -> DataFrame:
         .filter(F.col("customer_code").isNotNull())
         .distinct()
     )
-
-
-def party_codes(customers: DataFrame) -> DataFrame:
-    """Non-empty codes of the typed customer table (helper for joins)."""
-    return customers.filter(non_empty("customer_code"))
