@@ -12,6 +12,7 @@ from __future__ import annotations
 import heapq
 import os
 import zlib
+from array import array
 
 import numpy as np
 import pandas as pd
@@ -42,10 +43,14 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.merges = self.tokenizer.model
         self.words = Memory(self._word)
         self.stems = Memory(self._encode)
 
     def _encode(self, text: str) -> bytes:
+        if text.isascii() and text.isalpha():
+            # Normalising such a word only lower-cases it, and it is not split: its merges are all that is left to do.
+            return array("I", [token.id for token in self.merges.tokenize(text.lower())]).tobytes()
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def _word(self, word: str) -> bytes:
