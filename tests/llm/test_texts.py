@@ -69,6 +69,13 @@ def test_packed_pieces_hold_every_id_once(docs, none, texts):
     assert packing.packed_documents(none, path).count() == 0
 
 
+@pytest.mark.parametrize("text", ["Hello, WORLD. aBc", "Kelvin \u212a K", "İstanbul क़लम É. e\u0301", "it's 's DON'T", "a\0b \0 c", "a\tb\r\nc", "supercalifragilistic" * 30])
+def test_word_ids_equal_the_library(text):
+    path = os.path.join(FOLDER, "word_bpe_49k.json")
+    ids = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    assert packing.word_tokenizer(path).encode(text) == np.array(ids, dtype="<u4").tobytes()
+
+
 def test_differencing_balances_and_keeps_capacity():
     sizes = np.random.default_rng(2).integers(1, 512, 400)
     place = packing.shared_out(sizes)
