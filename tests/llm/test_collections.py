@@ -112,7 +112,7 @@ def test_smallest_capacity_is_the_least(spark):
 
 def test_repeated_passages_go_and_offsets_fit(spark):
     passage = "This passage of many words was written once and then copied into several texts. " * 2
-    texts = {0: None, 1: "", 2: f"First text.\n{passage}\nIts end.", 3: f"Second one. {passage.upper()} Other end.", 4: "A short phrase.", 5: "A short phrase.", 6: "é🙂 start. " + passage + "x"}
+    texts = {0: None, 1: "", 2: f"First text.\n{passage}\nIts end.", 3: f"Second one. {passage.upper()} Other end.", 4: "A short phrase. It ends.", 5: "A short phrase. It goes on.", 6: "é🙂 start. " + passage + "x"}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").withColumn("hash", F.lit(1))
     got = {r.doc_id: r for r in passages.without_repeats(docs).collect()}
     assert {k: got[k].text for k in (0, 1, 4, 5)} == {k: texts[k] for k in (0, 1, 4, 5)}
@@ -125,3 +125,10 @@ def test_repeated_passages_go_and_offsets_fit(spark):
             kept, at = kept + texts[k][at : s.start], s.end
         assert k == 0 or kept + texts[k][at:] == r.text
     assert passages.without_repeats(docs.where("false")).count() == 0
+
+
+def test_repeated_lines_go_whatever_their_length(spark):
+    texts = {1: "Menu\nYes. No.\nOne text.", 2: "menu \n Another text.\nYes.  No.\nIts end.", 3: "Third. Yes. Menu", 4: "No. Yes.\nMenu\nMenu"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.n_removed) for r in passages.without_repeats(docs).collect()}
+    assert got == {1: (texts[1], 0), 2: ("Another text.\nIts end.", 2), 3: (texts[3], 0), 4: ("No. Yes.\n", 1)}

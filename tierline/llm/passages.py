@@ -1,9 +1,10 @@
 """Removal of passages that repeat across documents, by hashing their units.
 
-A unit is a line, or a sentence where a line holds several. Units are compared
-in lower case (A-Z) and by their words only. Of equal units the one in the
-smallest doc_id, and there the first, stays. The others are removed where they
-form a passage of some length, so short phrases that many documents share stay.
+A unit is a line, or a sentence where a line holds several. Units and whole
+lines are compared in lower case (A-Z) and by their words only. Of equal ones
+the one in the smallest doc_id, and there the first, stays. Other whole lines
+are removed whatever their length, other units where they form a passage of some
+length, so short sentences that many documents share inside their lines stay.
 """
 
 from __future__ import annotations
@@ -18,71 +19,79 @@ from pyspark.sql import functions as F
 from .tables import documents, written
 from .words import IN_WORD, RADIX, mix, word_hashes
 
-#: Words of neighbouring repeated units that make a passage.
+#: Words of neighbouring repeated units that make a passage, if they are not whole lines.
 MIN_WORDS = 16
 
 CLEANED = "doc_id long, text string, n_removed long, removed array<struct<start:bigint, end:bigint, first_doc_id:bigint>>"
 
 
-def units(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First byte, hash and number of words of each unit that has a word."""
+def _joined(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One hash for each run of hashes, and the length of the run."""
+    sizes = np.diff(np.append(first, len(hashes)))
+    place = np.arange(len(hashes)) - np.repeat(first, sizes)
+    power = np.cumprod(np.full(int(sizes.max()), RADIX, dtype=np.uint64))
+    return mix(np.add.reduceat(hashes * power[place], first)), sizes
+
+
+def units(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First byte, number of words and line of each unit that has a word, and the hashes: of all units, then of all lines."""
     hashes = word_hashes(text.lower())
     if not len(hashes):
-        return np.empty(0, np.int64), hashes, np.empty(0, np.int64)
+        return (np.empty(0, np.int64),) * 4
     b = np.frombuffer(text, dtype=np.uint8)
     word = IN_WORD[b]
     starts = np.flatnonzero(word[1:] & ~word[:-1]) + 1
     starts = np.concatenate([[0], starts]) if word[0] else starts
-    ends = b[starts[1:] - 1] == 10  # a new line just before the word
     stops = np.zeros(len(b), dtype=bool)
     for mark in b".!?":
         stops |= b == mark
     last = np.flatnonzero(word[:-1] & ~word[1:])[: len(starts) - 1]
-    new = np.concatenate([[True], ends | stops[last] | (b[last + 1] == 10)])
-    first = np.flatnonzero(new)
-    sizes = np.diff(np.concatenate([first, [len(starts)]]))
-    place = np.arange(len(starts)) - np.repeat(first, sizes)
-    power = np.cumprod(np.full(int(sizes.max()), RADIX, dtype=np.uint64))
-    return starts[first], mix(np.add.reduceat(hashes * power[place], first)), sizes
+    new_line = np.concatenate([[True], np.diff(np.searchsorted(np.flatnonzero(b == 10), starts)) > 0])
+    first = np.flatnonzero(new_line | np.concatenate([[True], stops[last]]))
+    each, sizes = _joined(hashes, first)
+    lines, _ = _joined(each, np.flatnonzero(new_line[first]))
+    return starts[first], sizes, np.cumsum(new_line[first]) - 1, np.concatenate([each, lines]).view(np.int64)
 
 
 def _unit_rows(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            hashes = [units(t.as_buffer().to_pybytes())[1] if t.is_valid else np.empty(0, np.uint64) for t in batch.column(1)]
+            hashes = [units(t.as_buffer().to_pybytes())[3] if t.is_valid else np.empty(0, np.int64) for t in batch.column(1)]
             sizes = np.array([len(h) for h in hashes], dtype=np.int64)
             place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            flat = np.concatenate(hashes).view(np.int64) if hashes else np.empty(0, np.int64)
+            flat = np.concatenate(hashes) if hashes else np.empty(0, np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(flat), pa.array(np.repeat(ids, sizes)), pa.array(place.astype(np.int32))], names=["hash", "doc_id", "unit"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text")).mapInArrow(run, "hash long, doc_id long, unit int")
 
 
+def _runs(numbers: np.ndarray) -> list[np.ndarray]:
+    """Ascending numbers, cut where one is left out."""
+    return np.split(numbers, np.flatnonzero(np.diff(numbers) > 1) + 1) if len(numbers) else []
+
+
 def without_units(text: bytes, repeated: dict[int, tuple[int, int]], min_words: int) -> tuple[str, list[dict]]:
     """The text without its repeated passages, and where they were (in characters).
 
     `repeated` has the hash and the first document of each repeated unit by its
-    number in the text.
+    number in the text; lines are numbered after the last unit.
     """
-    starts, hashes, words = units(text)
-    hashes = hashes.view(np.int64)
-    flagged = [k for k in sorted(repeated) if k < len(hashes) and hashes[k] == repeated[k][0]]
-    runs: list[list[int]] = []
-    for k in flagged:
-        if runs and runs[-1][-1] == k - 1:
-            runs[-1].append(k)
-        else:
-            runs.append([k])
+    starts, words, line, hashes = units(text)
+    found = np.zeros(len(hashes), dtype=bool)
+    for k, (value, _) in repeated.items():
+        found[k : k + 1] = hashes[k : k + 1] == value
+    whole = found[len(starts) :][line]  # units of repeated lines
+    runs: list[np.ndarray] = []
+    for run in _runs(np.flatnonzero(found[: len(starts)] | whole)):
+        runs += [run] if words[run].sum() >= min_words else _runs(run[whole[run]])
     kept, removed, at, characters = [], [], 0, 0
     for run in runs:
-        if words[run].sum() < min_words:
-            continue
         start, end = int(starts[run[0]]), int(starts[run[-1] + 1]) if run[-1] + 1 < len(starts) else len(text)
         before, gone = text[at:start].decode(), text[start:end].decode()
         characters += len(before)
         longest = max(run, key=lambda k: words[k])
-        removed.append({"start": characters, "end": characters + len(gone), "first_doc_id": repeated[longest][1]})
+        removed.append({"start": characters, "end": characters + len(gone), "first_doc_id": repeated[len(starts) + line[longest] if whole[longest] else longest][1]})
         characters += len(gone)
         kept.append(before)
         at = end
