@@ -116,6 +116,13 @@ def test_languages_of_held_out_texts(spark, sf001, docs, none):
     assert langid.languages(none.selectExpr("*", "'en' lang")).count() == 0
 
 
+def test_every_language_keeps_its_sample(spark):
+    rows = [(k, f"word{chr(97 + k % 26)} text", f"l{k:03}") for k in range(230)] + [(900, "same text", "l000")] * 300
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert len(langid.fit_dictionaries(labelled, max_texts=1)) == 230
+    assert langid.fit_dictionaries(labelled, max_texts=2)["l000"] == b"worda text same text"
+
+
 def _spans(text: str) -> list[tuple[int, int, int, str]]:
     patterns = (
         ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),

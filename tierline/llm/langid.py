@@ -44,25 +44,28 @@ def fit_dictionaries(labelled: DataFrame, max_texts: int = MAX_TEXTS, excerpt: i
     """One dictionary per value of `lang`, from the columns doc_id, text and lang.
 
     The sample holds the middle of at most `max_texts` texts of each language,
-    taken in the order of a hash of their id. Rows without text or lang are
-    left out. The texts are read only for the sampled rows.
+    taken in the order of a hash of their id; equal ones of one id count once.
+    Rows without text or lang are left out. The texts are read only for the
+    sampled rows.
     """
     usable = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
     order = Window.partitionBy("lang").orderBy("h", "doc_id")
     chosen = (
         usable.select("doc_id", "lang", F.xxhash64("doc_id").alias("h"))
-        .withColumn("n", F.row_number().over(order))
+        .withColumn("n", F.dense_rank().over(order))
         .where(F.col("n") <= max_texts)
-        .select("doc_id")
+        .select("doc_id", "lang")
         .distinct()
     )
     middle = F.expr(f"substring(text, greatest(1, length(text) div 2 - {excerpt // 2}), {excerpt})")
-    rows = usable.join(chosen, "doc_id", "left_semi").select("lang", middle.alias("part"), "doc_id").orderBy("lang", "doc_id", "part").limit(200 * max_texts).collect()
+    parts_of = usable.join(chosen, ["doc_id", "lang"], "left_semi").select("lang", middle.alias("part"), "doc_id").where(r"part RLIKE '\\p{L}'").distinct()
+    first = Window.partitionBy("lang").orderBy("doc_id", "part")
+    rows = parts_of.withColumn("n", F.row_number().over(first)).where(F.col("n") <= max_texts).orderBy("lang", "n").collect()
     parts: dict[str, list[str]] = {}
     for r in rows:
-        if len(words := letters(r.part)) and len(parts.setdefault(r.lang, [])) < max_texts:
-            parts[r.lang].append(words)
-    return {lang: " ".join(p).encode() for lang, p in parts.items() if p}
+        if words := letters(r.part):
+            parts.setdefault(r.lang, []).append(words)
+    return {lang: " ".join(p).encode() for lang, p in parts.items()}
 
 
 class Compressors:
