@@ -14,7 +14,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from tierline.llm import bpe, langid, packing, private, quality, scoring
+from tierline.llm import attention, bpe, langid, packing, private, quality, scoring
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -178,3 +178,15 @@ def test_scores_against_counts_and_a_better_model(spark, docs, none, texts):
         assert r.base_score == pytest.approx(sum(np.log10((count.get(w, 0) + 1) / (total + len(count) + 1)) for w in words))
     assert np.isfinite(got.score).all() and (got.score < 0).all()
     assert scoring.score_documents(none, path).count() == 0
+
+
+def test_the_model_learns_from_whole_texts(spark):
+    path = os.path.join(FOLDER, "byte_bpe_50k.tiktoken")
+    subwords = scoring.Subwords(path)
+    text = "early " * 2000 + "plain " * 2000 + "later " * 2000
+    docs = spark.createDataFrame([(k, text) for k in range(12)], "doc_id long, text string")
+    model = scoring.fit(docs, path)
+    early, later, absent = (model.subwords[subwords.ids(w)[0]].max() for w in (b"early", b"later", b"zebra"))
+    assert min(early, later) > 0.1 > absent
+    counts = scoring.summed(docs, path, model)[:, : attention.MIXTURE].sum(axis=1)
+    assert [round(counts[i]) for i in (subwords.ids(b"early")[0], subwords.ids(b"later")[0], subwords.end)] == [24000, 24000, 12]

@@ -19,6 +19,8 @@ MIXTURE = 48
 STEPS = 2000
 #: Pull of each id's direct weights towards zero, which only well-known ids overcome.
 DECAY = 1e-5
+#: Occurrences that an id needs for half of a step over many texts.
+RARE = 20
 #: Windows that are run at once; small enough for the processor's cache.
 BATCH = 256
 MASK = np.tril(np.ones((WINDOW, WINDOW), dtype=np.float32))
@@ -113,45 +115,138 @@ def _sums(values: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return keys[order][first], np.add.reduceat(values[order], first)
 
 
-def train(following: np.ndarray, ids: int, end: int, begins: np.ndarray, steps: int = STEPS, batch: int = 128, rate: float = 0.04, seed: int = 11) -> Model:
-    """Fit a model on a run of texts (each closed by `end`); `begins` marks the ids that begin a word."""
-    rng = np.random.default_rng(seed)
-    d = WIDTH
-    draw = lambda *shape: (rng.normal(size=shape) * 0.1).astype(np.float32)
-    seen = np.bincount(following, minlength=ids)
-    floor = (seen + 0.05) / (seen + 0.05).sum()
-    counts = (floor[:, None] * rng.gamma(2.0, size=(ids, MIXTURE)) * 1000).astype(np.float32)
-    m = Model(draw(ids, d), draw(WINDOW, d), draw(d, 3 * d), draw(d, d), draw(d, MIXTURE), np.zeros((ids, MIXTURE), np.float32), _column_shares(counts, floor), np.zeros(MIXTURE, np.float32))
-    adam = {k: Adam(getattr(m, k), rate) for k in ("embedding", "position", "project", "output", "head", "direct")}
-    before = np.concatenate([[end], following[:-1]])
-    for step in range(1, steps + 1 if len(following) > WINDOW else 0):
-        positions = rng.integers(0, len(following) - WINDOW, batch)[:, None] + np.arange(WINDOW)
-        x_ids, y = before[positions], following[positions].ravel()
-        w, x, q, a, total, o, h = m.weights(x_ids)
-        share = w * m.subwords[y]
-        share /= share.sum(axis=1, keepdims=True)
-        rows, sums = _sums(share, y)
-        counts *= np.float32(1 - 5 / (step + 50))
-        counts[rows] += sums
-        if step % 5 == 0 or step == steps:
-            m.subwords = _column_shares(counts, floor)
-        # Gradients of the mean negative log-likelihood.
-        dw = (w - share) / len(y)
-        dh = dw @ m.head.T
-        do = (dh @ m.output.T).reshape(batch, WINDOW, d)
-        a = a / total
-        da = np.matmul(do, q[..., 2 * d :].transpose(0, 2, 1))
-        ds = a * (da - (da * a).sum(axis=2, keepdims=True)) * np.float32(d**-0.5)
-        dq = np.concatenate([np.matmul(ds, q[..., d : 2 * d]), np.matmul(ds.transpose(0, 2, 1), q[..., :d]), np.matmul(a.transpose(0, 2, 1), do)], axis=2).reshape(-1, 3 * d)
-        dx = dh + dq @ m.project.T
-        rows, sums = _sums(np.concatenate([dx, dw], axis=1), x_ids.ravel())
-        adam["embedding"].step(sums[:, :d], rows)
-        adam["direct"].step(sums[:, d:] + DECAY * m.direct[rows], rows)
-        adam["position"].step(dx.reshape(batch, WINDOW, d).sum(axis=0))
-        adam["project"].step(x.reshape(-1, d).T @ dq)
-        adam["output"].step(o.reshape(-1, d).T @ dh)
-        adam["head"].step(h.T @ dw)
-        for k in adam.values():
-            k.rate = rate * (1 - step / (steps + 1))
-    m.begins = (m.subwords * begins[:, None]).sum(axis=0).astype(np.float32)
-    return m
+def gradients(m: Model, ids: np.ndarray, following: np.ndarray, real: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, tuple[np.ndarray, ...]]:
+    """Of the negative log-likelihood of the ids that follow, summed over all `real` positions of the windows.
+
+    Returns each position's shares in the mixture counts, the gradients by its
+    id (embedding, then direct weights), and those of the other parameters.
+    """
+    n, d = len(ids), WIDTH
+    w, x, q, a, total, o, h = m.weights(ids)
+    share = w * m.subwords[following.ravel()]
+    share /= share.sum(axis=1, keepdims=True)
+    dw = w - share
+    if real is not None:
+        share *= real.reshape(-1, 1)
+        dw *= real.reshape(-1, 1)
+    dh = dw @ m.head.T
+    do = (dh @ m.output.T).reshape(n, WINDOW, d)
+    a /= total
+    da = np.matmul(do, q[..., 2 * d :].transpose(0, 2, 1))
+    da -= (da * a).sum(axis=2, keepdims=True)
+    da *= a
+    da *= np.float32(d**-0.5)
+    dq = np.concatenate([np.matmul(da, q[..., d : 2 * d]), np.matmul(da.transpose(0, 2, 1), q[..., :d]), np.matmul(a.transpose(0, 2, 1), do)], axis=2).reshape(-1, 3 * d)
+    dx = dh + dq @ m.project.T
+    others = (dx.reshape(n, WINDOW, d).sum(axis=0), x.reshape(-1, d).T @ dq, o.reshape(-1, d).T @ dh, h.T @ dw)
+    return share, np.concatenate([dx, dw], axis=1), others
+
+
+#: Columns of the table of sums: mixture counts, and the gradients of an id's embedding and direct weights.
+ROW = MIXTURE + WIDTH + MIXTURE
+#: Parameters that are not tables by id, in the order of their gradients.
+OTHERS = ("position", "project", "output", "head")
+
+
+class Training:
+    """A model with what its next steps need: mixture counts, how often each id was seen, and running means."""
+
+    def __init__(self, seen: np.ndarray, begins: np.ndarray, rate: float = 0.04, seed: int = 11):
+        self.rng = rng = np.random.default_rng(seed)
+        ids, d = len(seen), WIDTH
+        draw = lambda *shape: (rng.normal(size=shape) * 0.1).astype(np.float32)
+        self.seen, self.starts, self.rate = seen.astype(float), begins, rate
+        self.counts = (self.floor()[:, None] * rng.gamma(2.0, size=(ids, MIXTURE)) * 1000).astype(np.float32)
+        self.model = m = Model(draw(ids, d), draw(WINDOW, d), draw(d, 3 * d), draw(d, d), draw(d, MIXTURE), np.zeros((ids, MIXTURE), np.float32), _column_shares(self.counts, self.floor()), np.zeros(MIXTURE, np.float32))
+        self.adam = {k: Adam(getattr(m, k), rate) for k in ("embedding", "direct", *OTHERS)}
+        self.share_out()
+
+    def floor(self) -> np.ndarray:
+        return (self.seen + 0.05) / (self.seen + 0.05).sum()
+
+    def share_out(self) -> None:
+        """Make the subword distributions follow the counts."""
+        self.model.subwords = _column_shares(self.counts, self.floor())
+        self.model.begins = (self.model.subwords * self.starts[:, None]).sum(axis=0).astype(np.float32)
+
+    def descend(self, rows: np.ndarray, by_id: np.ndarray, others: tuple[np.ndarray, ...], rate: float) -> None:
+        """One step against the mean gradients, those by id for some rows only."""
+        for k in self.adam.values():
+            k.rate = rate
+        self.adam["embedding"].step(by_id[:, :WIDTH], rows)
+        self.adam["direct"].step(by_id[:, WIDTH:] + DECAY * self.model.direct[rows], rows)
+        for k, gradient in zip(OTHERS, others):
+            self.adam[k].step(gradient)
+
+    def start(self, following: np.ndarray, end: int, steps: int = STEPS, batch: int = 128) -> None:
+        """Small steps on windows drawn from a run of texts, each closed by `end`."""
+        before = np.concatenate([[end], following[:-1]])
+        for step in range(1, steps + 1 if len(following) > WINDOW else 0):
+            positions = self.rng.integers(0, len(following) - WINDOW, batch)[:, None] + np.arange(WINDOW)
+            ids, y = before[positions], following[positions]
+            share, by_id, others = gradients(self.model, ids, y)
+            rows, sums = _sums(share, y.ravel())
+            self.counts *= np.float32(1 - 5 / (step + 50))
+            self.counts[rows] += sums
+            if step % 5 == 0 or step == steps:
+                self.share_out()
+            rows, sums = _sums(by_id, ids.ravel())
+            self.descend(rows, sums / y.size, tuple(g / y.size for g in others), self.rate * (1 - (step - 1) / (steps + 1)))
+        for k in self.adam.values():
+            k.mean[:] = 0  # the gradients of a few windows tell nothing of those to come
+
+    def go_on(self, sums: np.ndarray, rate: float) -> None:
+        """One step from the `Sums` of many texts."""
+        ids = len(self.seen)
+        counts, by_id = sums[:ids, :MIXTURE], sums[:ids, MIXTURE:]
+        if not (n := counts.sum()):
+            return
+        self.seen += counts.sum(axis=1)
+        self.counts += counts.astype(np.float32)
+        rest, others = sums[ids:].ravel(), []
+        for k in OTHERS:
+            shape = getattr(self.model, k).shape
+            others.append((rest[: np.prod(shape)].reshape(shape) / n).astype(np.float32))
+            rest = rest[np.prod(shape) :]
+        # A softmax curves by half at most, so this step never overshoots; rare ids move less.
+        self.model.direct -= (2 * by_id[:, WIDTH:] / (counts.sum(axis=1, keepdims=True) + RARE)).astype(np.float32)
+        rows = np.flatnonzero(by_id.any(axis=1))
+        self.adam["embedding"].rate = rate
+        self.adam["embedding"].step((by_id[rows, :WIDTH] / n).astype(np.float32), rows)
+        for k, gradient in zip(OTHERS, others):
+            self.adam[k].rate = rate
+            self.adam[k].step(gradient)
+        self.share_out()
+
+
+class Sums:
+    """Mixture counts and gradients of whole texts, in one table.
+
+    It has a row for each id (counts, then gradients by id); the gradients of
+    the other parameters fill the rows after them.
+    """
+
+    def __init__(self, model: Model):
+        self.model = model
+        self.ids = len(model.embedding)
+        size = sum(getattr(model, k).size for k in OTHERS)
+        self.table = np.zeros((self.ids + -(-size // ROW), ROW))
+        self.others = self.table[self.ids :].reshape(-1)[:size]
+
+    def add(self, following: np.ndarray, lengths: np.ndarray, end: int) -> None:
+        """Take in a run of texts, each closed by `end`; every id counts once."""
+        windows = -(-lengths // WINDOW)
+        stops = np.cumsum(lengths)
+        place = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
+        starts, stops = np.repeat(stops - lengths, windows) + place * WINDOW, np.repeat(stops, windows)
+        before = np.concatenate([[end], following[:-1]])
+        for at in range(0, len(starts), BATCH):
+            positions = starts[at : at + BATCH, None] + np.arange(WINDOW)
+            real = positions < stops[at : at + BATCH, None]
+            positions = np.minimum(positions, len(following) - 1)
+            ids, y = before[positions], following[positions]
+            share, by_id, others = gradients(self.model, ids, y, real)
+            for keys, values, columns in ((y, share, slice(0, MIXTURE)), (ids, by_id, slice(MIXTURE, None))):
+                rows, sums = _sums(values, keys.ravel())
+                self.table[rows, columns] += sums
+            self.others += np.concatenate([g.ravel() for g in others])

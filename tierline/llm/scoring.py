@@ -1,7 +1,8 @@
 """Probability of whole texts under an attention model and corpus-wide word counts.
 
 Words are counted over all training texts, and a small causal self-attention
-model of subword ids is trained on a sample of them. A word's probability is a
+model of subword ids is trained on them: it starts from excerpts of some and
+goes on with the whole of each. A word's probability is a
 mixture of its share of the corpus and its probability under the model, so
 unseen words are spelled out and frequent ones are known by heart.
 """
@@ -20,14 +21,19 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .attention import Model, train
+from .attention import ROW, Model, Sums, Training
 from .bpe import SPLIT
 from .tables import documents, in_holdout, sampled, written
 from .words import word_hashes
 
-#: Texts sampled to train the attention model, about, and characters taken from each.
+#: Texts from which the attention model starts, about, and characters taken from each.
 MAX_TEXTS = 4000
 EXCERPT = 3000
+#: Steps over whole texts. Each takes its share of them, so that every text counts once.
+ROUNDS = 6
+RATE = 0.003
+#: Parts in which the sums of all tasks are added up.
+BLOCKS = 64
 #: Most frequent words whose counts every task holds. The counts of all others are joined.
 FREQUENT = 100_000
 #: Words that a Python worker remembers before it starts afresh.
@@ -73,6 +79,12 @@ class Lexicon(dict):
     def numbers(self, text: bytes) -> list[int]:
         return [*map(self.__getitem__, text.lower().split()), 0]
 
+    def spelled(self, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Subword ids of a run of word numbers, how many each word has, and where it begins."""
+        sizes = self.sizes[word]
+        first = np.cumsum(sizes) - sizes
+        return self.flat[np.arange(int(sizes.sum())) + np.repeat(self.starts[word] - first, sizes)], sizes, first
+
     def learn(self) -> None:
         """Look up the words that were new in this batch."""
         if not self.new:
@@ -118,8 +130,8 @@ def most_frequent(counts: DataFrame, at_most: int = FREQUENT) -> tuple[np.ndarra
     return top["word"].to_numpy(np.int64), top["n"].to_numpy(np.int64)
 
 
-def fit(docs: DataFrame, subwords: Subwords, max_texts: int = MAX_TEXTS) -> Model:
-    """Train on the middle of about `max_texts` texts, chosen by a hash of their id."""
+def started(docs: DataFrame, subwords: Subwords, max_texts: int = MAX_TEXTS) -> Training:
+    """Training begun on the middle of about `max_texts` texts, chosen by a hash of their id."""
     excerpt = F.expr(f"substring(text, greatest(1, length(text) div 2 - {EXCERPT // 2}), {EXCERPT})").alias("text")
     rows = sorted(sampled(docs.where("text IS NOT NULL"), "doc_id", max_texts).select("doc_id", excerpt).collect())
     ids = array("q")
@@ -127,7 +139,67 @@ def fit(docs: DataFrame, subwords: Subwords, max_texts: int = MAX_TEXTS) -> Mode
         for word in r.text.encode().lower().split():
             ids.extend(subwords.ids(word))
         ids.append(subwords.end)
-    return train(np.array(ids or [subwords.end]), subwords.end + 1, subwords.end, subwords.begins)
+    following = np.array(ids or [subwords.end])
+    training = Training(np.bincount(following, minlength=subwords.end + 1), subwords.begins)
+    training.start(following, subwords.end)
+    return training
+
+
+def summed(docs: DataFrame, ranks: str, model: Model) -> np.ndarray:
+    """The table of `Sums` over all texts. Tasks add up their own texts, then each block of rows is added up by one task."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = lexicon = None
+        for batch in batches:
+            if sums is None:
+                subwords, sums = Subwords(ranks), Sums(model)
+            if lexicon is None or len(lexicon) > REMEMBERED:
+                lexicon = Lexicon(subwords, (np.empty(0, np.int64),) * 2)
+            for at in range(0, len(batch), 256):
+                lists = [lexicon.numbers(t.as_buffer().to_pybytes()) for t in batch.column(0).slice(at, 256)]
+                lexicon.learn()
+                n_words = np.fromiter(map(len, lists), np.int64, len(lists))
+                following, sizes, _ = lexicon.spelled(np.fromiter((w for x in lists for w in x), np.int64, int(n_words.sum())))
+                sums.add(following, np.add.reduceat(sizes, np.cumsum(n_words) - n_words), subwords.end)
+        if sums is not None:
+            used = np.flatnonzero(sums.table.any(axis=1))
+            yield from blocks({k: (used[used % BLOCKS == k], sums.table[used[used % BLOCKS == k]]) for k in range(BLOCKS)})
+
+    def blocks(parts: dict[int, tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        for k, (rows, values) in parts.items():
+            yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([rows.astype(np.int32).tobytes()]), pa.array([values.astype(np.float32).tobytes()])], names=["block", "rows", "sums"])
+
+    def read(rows: bytes, values: bytes) -> tuple[np.ndarray, np.ndarray]:
+        return np.frombuffer(rows, np.int32), np.frombuffer(values, np.float32).reshape(-1, ROW)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for k, *part in zip(*(c.to_pylist() for c in batch.columns)):
+                rows, values = read(*part)
+                if k not in totals:
+                    totals[k] = np.zeros((height // BLOCKS + 1, ROW))
+                totals[k][rows // BLOCKS] += values
+        yield from blocks({k: (np.arange(len(t)) * BLOCKS + k, t) for k, t in totals.items()})
+
+    height = len(Sums(model).table)
+    schema = "block int, rows binary, sums binary"
+    table = np.zeros(((height // BLOCKS + 1) * BLOCKS, ROW))
+    # One task for each core, as every task sends a table that hardly grows with its texts.
+    texts = docs.where("text IS NOT NULL").select(F.col("text").cast("binary").alias("text")).coalesce(docs.sparkSession.sparkContext.defaultParallelism)
+    for r in texts.mapInArrow(run, schema).repartition("block").mapInArrow(add, schema).collect():
+        rows, values = read(r.rows, r.sums)
+        table[rows] = values
+    return table[:height]
+
+
+def fit(docs: DataFrame, ranks: str) -> Model:
+    """Train on all texts. After its start, every step follows from sums over its share of the whole texts."""
+    training = started(docs, Subwords(ranks))
+    for k in range(ROUNDS):
+        share = docs.where(F.pmod(F.xxhash64("doc_id", F.lit(2)), F.lit(ROUNDS)) == k)
+        training.go_on(summed(share, ranks, training.model), RATE * (1 - k / ROUNDS))
+    return training.model
 
 
 def score_documents(docs: DataFrame, ranks: str) -> DataFrame:
@@ -146,7 +218,7 @@ def score_documents(docs: DataFrame, ranks: str) -> DataFrame:
     ends = training.count()
     total, vocabulary = words + ends, vocabulary + (ends > 0)
     frequent = most_frequent(counts)
-    model = fit(training, Subwords(ranks))
+    model = fit(training, ranks)
     below = float(np.log10(total + vocabulary + 1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,9 +235,7 @@ def score_documents(docs: DataFrame, ranks: str) -> DataFrame:
         lexicon.learn()
         n_words = np.fromiter(map(len, lists), np.int64, len(lists))
         word = np.fromiter((w for x in lists for w in x), np.int64, int(n_words.sum()))
-        sizes = lexicon.sizes[word]
-        first = np.cumsum(sizes) - sizes
-        following = lexicon.flat[np.arange(int(sizes.sum())) + np.repeat(lexicon.starts[word] - first, sizes)]
+        following, sizes, first = lexicon.spelled(word)
         docs_at = np.cumsum(n_words) - n_words
         p, begins = model.score(following, np.add.reduceat(sizes, docs_at), subwords_end)
         # A word ends where the next one begins, so that words have proper probabilities.
