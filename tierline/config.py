@@ -10,7 +10,8 @@ Spark literals, so changing a setting never changes a plan's shape.
 from __future__ import annotations
 
 import datetime as _dt
-from dataclasses import dataclass, field
+import json
+from dataclasses import asdict, dataclass, field
 from decimal import Decimal
 
 # ERP event names that are sales. Matching is exact: case and every space count.
@@ -164,6 +165,28 @@ class ScoringConfig:
     weights: Weights = field(default_factory=Weights)
     tiers: Tiers = field(default_factory=Tiers)
 
+    def to_json(self) -> str:
+        """The settings as one line of JSON, so that a run can keep them beside its results."""
+        return json.dumps(asdict(self), default=str, ensure_ascii=False, sort_keys=True)
+
+    @staticmethod
+    def from_json(text: str) -> "ScoringConfig":
+        d = json.loads(text)
+
+        def bands(name: str) -> Bands:
+            return Bands.of(*d[name]["cuts"], floor_points=d[name]["floor_points"])
+
+        decimals = {k: Decimal(v) for k, v in d["tiers"].items() if k.endswith("_min")}
+        return ScoringConfig(
+            revenue=bands("revenue"),
+            punctuality=bands("punctuality"),
+            volume=bands("volume"),
+            diversity=DiversityRanges(tuple(map(tuple, d["diversity"]["ranges"])), d["diversity"]["floor_points"]),
+            frequency_points=tuple(map(tuple, d["frequency_points"])),
+            weights=Weights(**{k: Decimal(v) for k, v in d["weights"].items()}),
+            tiers=Tiers(**(d["tiers"] | decimals)),
+        )
+
 
 DEFAULT_MOVEMENT_RULES = MovementRules()
 DEFAULT_RECEIVABLE_RULES = ReceivableRules()

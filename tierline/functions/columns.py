@@ -16,6 +16,8 @@ MONEY = DecimalType(18, 2)
 QUANTITY = DecimalType(18, 4)
 # Wide decimal used while parsing text amounts, before rounding to money.
 _PARSE = DecimalType(38, 10)
+# Epoch seconds of the first moment of year 1 and the last second of year 9999.
+EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
 
 
 def col(c: str | Column) -> Column:
@@ -44,8 +46,11 @@ def epoch_seconds(c: str | Column) -> Column:
 
 
 def to_timestamp_utc(epoch: str | Column) -> Column:
-    """Timestamp of an epoch-seconds value; the instant does not depend on the zone."""
-    return F.timestamp_seconds(col(epoch))
+    """Timestamp of an epoch-seconds value; the instant does not depend on the zone.
+
+    Values outside the years 1 to 9999, such as milliseconds taken for seconds, give null.
+    """
+    return F.when(col(epoch).between(*EPOCH_RANGE), F.timestamp_seconds(col(epoch)))
 
 
 def utc_day(epoch: str | Column) -> Column:

@@ -1,10 +1,11 @@
 """Threshold calibration over a population of profiles.
 
 Percentiles are exact and linearly interpolated between order statistics,
-computed without gathering a population into one task: the values are
-range-partitioned and sorted across the cluster, each partition reports how
-many values of each metric it holds, and the few order statistics an
-interpolation needs are then fetched by their position. The driver only
+computed without gathering a population into one task. Equal values are
+counted before anything is ordered, so a value that most profiles share is one
+row. The counted values are range-partitioned and sorted across the cluster,
+each partition reports how many profiles it stands for, and only the
+partitions that hold a wanted rank are searched for it. The driver only
 sees per-partition counts and a handful of values. `approx_percentiles`
 offers the single-pass sketch (`percentile_approx`) for very large
 populations.
@@ -20,72 +21,55 @@ import math
 from decimal import ROUND_HALF_EVEN, Decimal
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
-_ID_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
+def counted_values(df: DataFrame, value: str, group: str | None = None) -> DataFrame:
+    """(g, v, n): how often each non-null value occurs in each group, combined on the map side."""
+    g = F.col(group) if group else F.lit(None).cast("string")
+    rows = df.select(g.alias("g"), F.col(value).alias("v")).filter(F.col("v").isNotNull())
+    return rows.groupBy("g", "v").agg(F.count(F.lit(1)).alias("n"))
 
 
-def _partitions(spark: SparkSession, n_hint: int | None = None) -> int:
-    p = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, p)
+def _ordered(counts: DataFrame) -> DataFrame:
+    """Counted values sorted across partitions by (group, value), with their partition number `part`."""
+    partitions = max(1, int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+    rows = counts.repartitionByRange(partitions, "g", "v").withColumn("part", F.spark_partition_id())
+    return rows.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def order_statistics(
-    df: DataFrame,
-    value: str,
-    ranks: dict,
-    group: str | None = None,
-) -> dict:
+def order_statistics(ordered: DataFrame, sizes: list, ranks: dict) -> dict:
     """Values at 0-based ranks of each group's ascending order.
 
-    `ranks` maps a group value (or None without groups) to the ranks wanted.
-    Returns {(group, rank): value}. Two jobs over a persisted sorted copy.
+    `ordered` comes from `_ordered`; `sizes` holds its (part, g, n) totals and
+    `ranks` maps a group (None without groups) to the ranks wanted. Returns
+    {(group, rank): value}. Running totals are taken inside the partitions
+    that hold a wanted rank, at most one per rank.
     """
-    spark = df.sparkSession
-    g = F.col(group) if group else F.lit(None).cast("string")
-    base = df.select(g.alias("_g"), F.col(value).alias("_v")).filter(F.col("_v").isNotNull())
-    ordered = (
-        base.repartitionByRange(_partitions(spark), "_g", "_v")
-        .sortWithinPartitions("_g", "_v")
-        .withColumn("_id", F.monotonically_increasing_id())
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    try:
-        counts = (
-            ordered.groupBy(F.shiftright("_id", _ID_BITS).alias("_pid"), "_g")
-            .agg(F.count(F.lit(1)).alias("_n"))
-            .collect()
-        )
-        # Within a partition rows are ordered by (group, value); walk partitions in order.
-        by_pid: dict[int, list[tuple]] = {}
-        for r in counts:
-            by_pid.setdefault(int(r["_pid"]), []).append((r["_g"], int(r["_n"])))
-        seen: dict = {}
-        wanted: dict[int, tuple] = {}
-        for pid in sorted(by_pid):
-            groups = sorted(by_pid[pid], key=lambda t: (t[0] is not None, t[0]))
-            offset = 0
-            for gv, n in groups:
-                start = seen.get(gv, 0)
-                for k in ranks.get(gv, []):
-                    if start <= k < start + n:
-                        wanted[(pid << _ID_BITS) + offset + (k - start)] = (gv, k)
-                seen[gv] = start + n
-                offset += n
-        if not wanted:
-            return {}
-        rows = ordered.filter(F.col("_id").isin(list(wanted))).select("_id", "_v").collect()
-        return {wanted[int(r["_id"])]: r["_v"] for r in rows}
-    finally:
-        ordered.unpersist()
-
-
-def group_sizes(df: DataFrame, value: str, group: str | None = None) -> dict:
-    g = F.col(group) if group else F.lit(None).cast("string")
-    rows = df.filter(F.col(value).isNotNull()).groupBy(g.alias("_g")).agg(F.count(F.lit(1)).alias("n")).collect()
-    return {r["_g"]: int(r["n"]) for r in rows}
+    seen: dict = {}
+    wanted: dict[tuple, list[tuple[int, int]]] = {}  # (part, group): (rank, rank within the partition)
+    for part, group, n in sorted(sizes, key=lambda r: r[0]):
+        start = seen.get(group, 0)
+        inside = [(k, k - start) for k in ranks.get(group, []) if start <= k < start + n]
+        if inside:
+            wanted[part, group] = inside
+        seen[group] = start + n
+    if not wanted:
+        return {}
+    upto = F.sum("n").over(Window.partitionBy("part", "g").orderBy("v"))
+    rows = ordered.filter(F.col("part").isin(sorted({part for part, _ in wanted}))).withColumn("upto", upto)
+    hit = F.lit(False)
+    for (part, group), inside in wanted.items():
+        for _, k in inside:
+            here = (F.col("part") == part) & F.col("g").eqNullSafe(F.lit(group))
+            hit = hit | (here & (F.col("upto") > k) & (F.col("upto") - F.col("n") <= k))
+    out = {}
+    for r in rows.filter(hit).collect():
+        for rank, k in wanted[r["part"], r["g"]]:
+            if r["upto"] - r["n"] <= k < r["upto"]:
+                out[r["g"], rank] = r["v"]
+    return out
 
 
 def _lerp(a: float, b: float, t: float) -> float:
@@ -100,20 +84,31 @@ def exact_percentiles(df: DataFrame, value: str, probs: dict, group: str | None
     `probs` maps a group to its percentiles (0-100). Returns {(group, p): float}.
     Empty groups give no entry.
     """
-    sizes = group_sizes(df, value, group)
-    need: dict = {}
-    plan = []
-    for gv, ps in probs.items():
-        n = sizes.get(gv, 0)
-        if n == 0:
-            continue
-        for p in ps:
-            pos = (n - 1) * p / 100.0
-            lo = int(math.floor(pos))
-            hi = min(lo + 1, n - 1)
-            need.setdefault(gv, set()).update({lo, hi})
-            plan.append((gv, p, lo, hi, pos - lo))
-    stats = order_statistics(df, value, {k: sorted(v) for k, v in need.items()}, group)
+    return _percentiles_of_counts(counted_values(df, value, group), probs)
+
+
+def _percentiles_of_counts(counts: DataFrame, probs: dict) -> dict:
+    ordered = _ordered(counts)
+    try:
+        sizes = [(r["part"], r["g"], int(r["n"])) for r in ordered.groupBy("part", "g").agg(F.sum("n").alias("n")).collect()]
+        total: dict = {}
+        for _, g, n in sizes:
+            total[g] = total.get(g, 0) + n
+        need: dict = {}
+        plan = []
+        for gv, ps in probs.items():
+            n = total.get(gv, 0)
+            if n == 0:
+                continue
+            for p in ps:
+                pos = (n - 1) * p / 100.0
+                lo = int(math.floor(pos))
+                hi = min(lo + 1, n - 1)
+                need.setdefault(gv, set()).update({lo, hi})
+                plan.append((gv, p, lo, hi, pos - lo))
+        stats = order_statistics(ordered, sizes, need)
+    finally:
+        ordered.unpersist()
     out = {}
     for gv, p, lo, hi, t in plan:
         a = float(stats[(gv, lo)])
@@ -360,8 +355,6 @@ def frequency_table(df: DataFrame, value: str, name: str, count_name: str = "cus
     The grouped result has one row per distinct value, so the share is taken
     over that small table.
     """
-    from pyspark.sql import Window
-
     counts = df.groupBy(F.col(value).alias(name)).agg(F.count(F.lit(1)).alias(count_name))
     total = F.sum(count_name).over(Window.partitionBy(F.lit(0)))
     return counts.select(name, count_name, (F.col(count_name) * 100.0 / total).alias("share_pct")).orderBy(name)
@@ -379,17 +372,21 @@ SUMMARY_SCHEMA = StructType([
 
 def summarize(long_df: DataFrame, order: list[str]) -> DataFrame:
     """Count, min, max, mean and median per metric of a (metric, value) table."""
-    spark = long_df.sparkSession
-    agg = {
-        r["metric"]: r
-        for r in long_df.groupBy("metric")
-        .agg(F.count("value").alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi"), F.avg("value").alias("mean"))
-        .collect()
-    }
-    med = exact_percentiles(long_df, "value", {m: [50] for m in agg}, group="metric")
+    counts = counted_values(long_df, "value", "metric").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n = F.sum("n")
+        agg = {
+            r["g"]: r
+            for r in counts.groupBy("g")
+            .agg(n.alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"), (F.sum(F.col("v") * F.col("n")) / n).alias("mean"))
+            .collect()
+        }
+        med = _percentiles_of_counts(counts, {m: [50] for m in agg})
+    finally:
+        counts.unpersist()
     rows = [
         (m, int(agg[m]["n"]), float(agg[m]["lo"]), float(agg[m]["hi"]), float(agg[m]["mean"]), med[(m, 50)])
         for m in order
-        if m in agg and agg[m]["n"] > 0
+        if m in agg
     ]
-    return _rows(spark, rows, SUMMARY_SCHEMA)
+    return _rows(long_df.sparkSession, rows, SUMMARY_SCHEMA)

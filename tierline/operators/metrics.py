@@ -39,9 +39,12 @@ _KINDS: dict[str, Callable[[Column], Column]] = {
 
 @dataclass(frozen=True)
 class AggSpec:
+    """A per-customer figure: row-level expression, aggregate kind and the movement columns it reads."""
+
     name: str
     expr: Column
     kind: str
+    columns: tuple[str, ...]
 
     def first(self) -> Column:
         return _KINDS[self.kind](self.expr).alias(self.name)
@@ -81,36 +84,56 @@ def movement_specs(as_of=None, rules: MovementRules = DEFAULT_MOVEMENT_RULES) ->
     in_cyc = mv.in_cycle_period(as_of, rules)
     t = mv.moved_epoch()
     back = F.lit(ms_index) - _months_back()
+    timed = (*mv.EFFECTIVE_COLUMNS, "moved_at")
     return [
-        AggSpec("has_sale", sale, "bool_or"),
-        AggSpec("first_epoch", F.when(sale, t), "min"),
-        AggSpec("last_epoch", F.when(sale, t), "max"),
-        AggSpec("revenue_sales", F.when(eff_sale & in_rev, F.col("final_amount")), "sum"),
-        AggSpec("revenue_returns", F.when(eff_ret & in_rev, F.col("final_amount")), "sum"),
-        AggSpec("month_mask", F.when(eff_sale & in_cyc, F.pow(F.lit(2), back).cast("long")), "bit_or"),
-        AggSpec("current_cycle", eff_sale & mv.in_current_period(as_of), "bool_or"),
-        AggSpec("units_bought", F.when(eff_sale, F.col("quantity")), "sum"),
-        AggSpec("units_returned", F.when(eff_ret, F.col("quantity")), "sum"),
+        AggSpec("has_sale", sale, "bool_or", ("event",)),
+        AggSpec("first_epoch", F.when(sale, t), "min", ("event", "moved_at")),
+        AggSpec("last_epoch", F.when(sale, t), "max", ("event", "moved_at")),
+        AggSpec("revenue_sales", F.when(eff_sale & in_rev, F.col("final_amount")), "sum", (*timed, "final_amount")),
+        AggSpec("revenue_returns", F.when(eff_ret & in_rev, F.col("final_amount")), "sum", (*timed, "final_amount")),
+        AggSpec("month_mask", F.when(eff_sale & in_cyc, F.pow(F.lit(2), back).cast("long")), "bit_or", timed),
+        AggSpec("current_cycle", eff_sale & mv.in_current_period(as_of), "bool_or", timed),
+        AggSpec("units_bought", F.when(eff_sale, F.col("quantity")), "sum", (*mv.EFFECTIVE_COLUMNS, "quantity")),
+        AggSpec("units_returned", F.when(eff_ret, F.col("quantity")), "sum", (*mv.EFFECTIVE_COLUMNS, "quantity")),
     ]
 
 
+# Figures that each stand-alone report reads.
+SPAN_FIGURES = ("has_sale", "first_epoch", "last_epoch")
+REVENUE_FIGURES = ("revenue_sales", "revenue_returns")
+CYCLE_FIGURES = ("month_mask",)
+CURRENT_FIGURES = ("has_sale", "current_cycle")
+UNIT_FIGURES = ("units_bought", "units_returned")
+
+
 def brand_specs(rules: MovementRules = DEFAULT_MOVEMENT_RULES) -> list[AggSpec]:
     """Specs of the per-(customer, brand) value; cancelled and direction are ignored."""
     amount = mv.resolved_amount()
     return [
-        AggSpec("brand_sold", F.when(mv.is_sale(rules), amount), "sum"),
-        AggSpec("brand_returned", F.when(mv.is_return(rules), amount), "sum"),
-        AggSpec("brand_has_sale", mv.is_sale(rules), "bool_or"),
+        AggSpec("brand_sold", F.when(mv.is_sale(rules), amount), "sum", ("event", "brand", *mv.AMOUNT_COLUMNS)),
+        AggSpec("brand_returned", F.when(mv.is_return(rules), amount), "sum", ("event", "brand", *mv.AMOUNT_COLUMNS)),
+        AggSpec("brand_has_sale", mv.is_sale(rules), "bool_or", ("event", "brand")),
     ]
 
 
-def relevant_movements(movements: DataFrame, rules: MovementRules = DEFAULT_MOVEMENT_RULES) -> DataFrame:
-    """Sale and return rows with a non-empty code, one per movement id.
+def relevant_movements(
+    movements: DataFrame, specs: list[AggSpec], rules: MovementRules = DEFAULT_MOVEMENT_RULES, where: Column | None = None
+) -> DataFrame:
+    """Sale and return rows with a non-empty code, reduced to the columns that `specs` read.
 
-    Filters run before the deduplication so the scan can push them down and
-    the id shuffle carries only rows that can count.
+    Only sums count a re-delivered copy twice, so rows are deduplicated only
+    when a spec is a sum. Filters and the column choice come first: the scan
+    reads and the shuffle carries nothing else. `where` limits the rows
+    further, for reports that look at one period. A table without
+    `movement_id` is taken to hold no copies.
     """
-    return distinct_movements(movements.filter(non_empty("customer_code") & mv.is_sale_or_return(rules)))
+    rows = movements.filter(non_empty("customer_code") & mv.is_sale_or_return(rules))
+    if where is not None:
+        rows = rows.filter(where)
+    used = sorted({c for s in specs for c in s.columns})
+    if "movement_id" not in movements.columns or not any(s.kind == "sum" for s in specs):
+        return rows.select("customer_code", *used)
+    return distinct_movements(rows.select("movement_id", "customer_code", *used))
 
 
 def aggregate_specs(df: DataFrame, keys: list[str], specs: list[AggSpec]) -> DataFrame:
@@ -127,28 +150,38 @@ def months_from_mask(as_of=None, rules: MovementRules = DEFAULT_MOVEMENT_RULES,
     return F.filter(F.array(*items), lambda x: x.isNotNull())
 
 
-def movement_metrics(movements: DataFrame, as_of=None, rules: MovementRules = DEFAULT_MOVEMENT_RULES) -> DataFrame:
-    """One row per non-empty code with a sale or return: every movement metric, unfiltered.
+def movement_metrics(
+    movements: DataFrame,
+    as_of=None,
+    rules: MovementRules = DEFAULT_MOVEMENT_RULES,
+    figures: tuple[str, ...] | None = None,
+    where: Column | None = None,
+) -> DataFrame:
+    """The chosen `figures` (all by default) per non-empty code with a sale or return among the rows.
 
-    `movements` is a typed movement table (duplicates allowed; they are removed here).
+    `movements` is a typed movement table (duplicates allowed; they never count twice).
     """
-    rel = relevant_movements(movements, rules)
-    return aggregate_specs(rel, ["customer_code"], movement_specs(as_of, rules))
+    specs = [s for s in movement_specs(as_of, rules) if figures is None or s.name in figures]
+    return aggregate_specs(relevant_movements(movements, specs, rules, where), ["customer_code"], specs)
 
 
 def movement_and_brand_metrics(
-    movements: DataFrame, as_of=None, rules: MovementRules = DEFAULT_MOVEMENT_RULES
+    movements: DataFrame,
+    as_of=None,
+    rules: MovementRules = DEFAULT_MOVEMENT_RULES,
+    figures: tuple[str, ...] | None = None,
 ) -> DataFrame:
-    """Fused per-customer metrics plus the ranked brand list, from one pass.
+    """Fused per-customer metrics (the chosen `figures`, all by default) plus the ranked brand list, from one pass.
 
     Level one groups by (code, brand label) and evaluates the movement specs
     and the brand value; level two merges the partial metrics per code and
     collects the brands that had a sale as `brand_values`, an array of
     (brand, net_value) ordered by value descending, then label ascending.
     """
-    rel = relevant_movements(movements, rules).withColumn("brand", mv.brand_label(rules))
-    mspecs = movement_specs(as_of, rules)
-    level1 = aggregate_specs(rel, ["customer_code", "brand"], mspecs + brand_specs(rules))
+    mspecs = [s for s in movement_specs(as_of, rules) if figures is None or s.name in figures]
+    specs = mspecs + brand_specs(rules)
+    rel = relevant_movements(movements, specs, rules).withColumn("brand", mv.brand_label(rules))
+    level1 = aggregate_specs(rel, ["customer_code", "brand"], specs)
     net = F.bround(
         F.coalesce(F.col("brand_sold"), F.lit(0)) - F.coalesce(F.col("brand_returned"), F.lit(0)), 2
     ).cast(MONEY)

@@ -18,6 +18,10 @@ SALE = "sale"
 RETURN = "return"
 OTHER = "other"
 
+# Columns that decide whether a movement counts, and those that may hold its value.
+EFFECTIVE_COLUMNS = ("event", "cancelled", "direction")
+AMOUNT_COLUMNS = ("final_amount", "gross_amount", "total_amount", "plain_amount")
+
 
 def is_sale(rules: MovementRules = DEFAULT_MOVEMENT_RULES) -> Column:
     """Event is exactly one of the sale names (null events are not)."""
@@ -143,24 +147,21 @@ def quarantine_movements(
     Reasons, in order: no_code, unknown_code (no party holds the exact code),
     no_time, unknown_event (a near miss of a sale or return name),
     direction_mismatch (a sale not going out or a return not coming in).
-    The party codes are reduced to distinct values before the join, so a
-    code shared by many parties or movements never multiplies rows.
+    The codes that no party holds are found first, among the distinct codes
+    of the movements. Only those are joined back, so a busy customer's rows
+    are not gathered by their code.
     """
     names = list(rules.sale_events) + list(rules.return_events)
     canonical = sorted({" ".join(n.strip().split()).upper() for n in names})
-    known = (
-        customers.select(F.col("customer_code").alias("_party_code"))
-        .filter(non_empty("_party_code"))
-        .distinct()
-        .withColumn("_known", F.lit(True))
-    )
-    m = movements.join(known, movements["customer_code"] == known["_party_code"], "left")
+    used = movements.select(F.col("customer_code").alias("_unknown")).filter(non_empty("_unknown")).distinct()
+    unknown = used.join(customers.select(F.col("customer_code").alias("_unknown")), "_unknown", "left_anti")
+    m = movements.join(unknown, F.col("customer_code") == F.col("_unknown"), "left")
     ev = F.col("event")
     sale = is_sale(rules)
     ret = is_return(rules)
     reason = (
         F.when(~non_empty("customer_code"), F.lit("no_code"))
-        .when(F.col("_known").isNull(), F.lit("unknown_code"))
+        .when(F.col("_unknown").isNotNull(), F.lit("unknown_code"))
         .when(F.col("moved_at").isNull(), F.lit("no_time"))
         .when(~sale & ~ret & F.coalesce(_canonical_event(ev).isin(canonical), F.lit(False)), F.lit("unknown_event"))
         .when(sale & ~F.coalesce(F.col("direction") == F.lit("S"), F.lit(False)), F.lit("direction_mismatch"))

@@ -12,6 +12,8 @@ is combined on the map side before the shuffle.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,6 +110,15 @@ def is_paid() -> Column:
     return F.col("paid_amount").isNotNull() | F.col("has_paid_at") | is_true("settled")
 
 
+def unpaid_from(receivables: DataFrame, as_of=None) -> DataFrame:
+    """The typed ledger as it stood at `as_of`: entries paid at or after that time are not paid yet."""
+    later = F.coalesce(F.unix_micros("paid_time") >= F.lit(as_of_epoch(as_of) * 1_000_000), F.lit(False))
+    payment = ("paid_at", "paid_time", "paid_amount", "settled")
+    return receivables.withColumn("_later", later).withColumns(
+        {c: F.when(~F.col("_later"), F.col(c)) for c in payment} | {"has_paid_at": F.col("has_paid_at") & ~F.col("_later")}
+    ).drop("_later")
+
+
 def status(as_of=None) -> Column:
     t = F.lit(as_of_epoch(as_of))
     due = F.col("rolled_due_epoch")
@@ -274,6 +285,60 @@ def credit_exposure(chosen_parties: DataFrame, metrics: DataFrame) -> DataFrame:
     )
 
 
+def credit_headroom(chosen_parties: DataFrame, metrics: DataFrame, near: Decimal = Decimal("0.8")) -> DataFrame:
+    """Coded parties that use at least the share `near` of their credit limit, with what is left of it.
+
+    `status` is `over` once more than the limit is used, else `near`. Any use
+    without a limit is over it, and then there is no `used_pct`. The overdue
+    part of the credit used comes along; `headroom` is negative when over.
+    """
+    limit, used = F.col("credit_limit"), F.col("credit_used")
+    close = credit_exposure(chosen_parties, metrics).filter((used > 0) & (used >= F.lit(near) * limit))
+    return close.join(chosen_parties.select("customer_code", "customer_id", "name"), "customer_code").select(
+        "customer_code",
+        "customer_id",
+        F.coalesce("name", F.lit("")).alias("name"),
+        F.when(used > limit, F.lit("over")).otherwise(F.lit("near")).alias("status"),
+        "credit_limit",
+        "credit_used",
+        (used - F.col("upcoming_amount")).cast(MONEY).alias("overdue_amount"),
+        (limit - used).cast(MONEY).alias("headroom"),
+        F.when(limit > 0, used.cast("double") / limit.cast("double") * 100).alias("used_pct"),
+    )
+
+
+# ---------------------------------------------------------------------------
+# The whole ledger
+
+
+def open_titles(receivables: DataFrame, rules: ReceivableRules = DEFAULT_RECEIVABLE_RULES) -> DataFrame:
+    """Unpaid receivable titles of every payment method, with rolled due time and open amount."""
+    titles = (F.col("entry_type") == F.lit(rules.entry_type)) & is_false("replaced") & is_true("is_title")
+    return with_rolled_due(receivables.filter(titles & ~is_paid())).withColumn("open_amount", open_amount())
+
+
+def aging(receivables: DataFrame, as_of=None) -> DataFrame:
+    """Number and open amount of unpaid titles per payment method and age.
+
+    Each entry counts once, whether or not it names a customer. Ages:
+    upcoming, overdue by up to 7, 15 or 30 days or by more, and `none` without
+    a due time or due at this very moment.
+    """
+    late = (F.lit(as_of_epoch(as_of)) - F.col("rolled_due_epoch")) / F.lit(float(SECONDS_PER_DAY))
+    age = (
+        F.when(late < 0, F.lit(UPCOMING))
+        .when(late == 0, F.lit("none"))
+        .when(late <= 7, F.lit("overdue_7"))
+        .when(late <= 15, F.lit("overdue_15"))
+        .when(late <= 30, F.lit("overdue_30"))
+        .when(late > 30, F.lit("overdue_over_30"))
+        .otherwise(F.lit("none"))
+    )
+    return open_titles(receivables).groupBy("method", age.alias("age")).agg(
+        F.count(F.lit(1)).alias("entries"), F.sum("open_amount").cast(MONEY).alias("open_amount")
+    )
+
+
 # ---------------------------------------------------------------------------
 # Business calendar as a table
 

@@ -7,17 +7,21 @@ keyword arguments with the defaults of a standard run.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_SCORING, ScoringConfig
-from ..functions.columns import QUANTITY
+from ..functions.columns import QUANTITY, epoch_date_text
 from ..operators import brands as br
 from ..operators import customers as cu
 from ..operators import metrics as me
 from ..operators import movements as mv
 from ..operators import receivables as rc
+from ..operators import retention as re
 from ..operators.scoring import brand_mix_by_tier, criteria_rows, score_profiles, summarize_tiers, with_playbook
+from ..sources.erp import distinct_movements
 from ..sources.tables import ErpTables
 from .outputs import write_table
 from .profile import RUN_COLUMNS, build_profiles, flat_profiles
@@ -87,13 +91,12 @@ def customer_metric_report(spark: SparkSession, root: str, metric: str = "revenu
     purchase months for cycles, no units bought for units.
     """
     t = _t(spark, root)
-    m = me.movement_metrics(t.movements, as_of)
     if metric == "revenue_12m":
-        values = me.revenue_12m(m).filter(F.col("revenue_sales") > 0).select("customer_code", F.col("revenue_net").alias("value"))
+        values = revenue_12m(spark, root, as_of).filter(F.col("revenue_sales") > 0).select("customer_code", F.col("revenue_net").alias("value"))
     elif metric == "purchase_cycles":
-        values = me.purchase_cycles(m, as_of).filter(F.col("cycles") > 0).select("customer_code", F.col("cycles").alias("value"))
+        values = purchase_cycles(spark, root, as_of).filter(F.col("cycles") > 0).select("customer_code", F.col("cycles").alias("value"))
     elif metric == "units_net":
-        values = me.units_net(m).filter(F.col("units_bought") > 0).select("customer_code", F.col("units_net").alias("value"))
+        values = units_net(spark, root).filter(F.col("units_bought") > 0).select("customer_code", F.col("units_net").alias("value"))
     else:
         raise ValueError(f"unknown metric {metric!r}")
     parties = cu.customer_codes(t.customers)
@@ -105,20 +108,25 @@ def customer_metric_report(spark: SparkSession, root: str, metric: str = "revenu
 # --- movements -----------------------------------------------------------
 
 
+def _movements(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """One row per movement id, holding only the columns that a report reads."""
+    return distinct_movements(_t(spark, root).movements.select("movement_id", *columns))
+
+
 def movement_classify(spark: SparkSession, root: str) -> DataFrame:
-    return mv.classify_movements(_t(spark, root).distinct_movements)
+    return mv.classify_movements(_movements(spark, root, *mv.EFFECTIVE_COLUMNS))
 
 
 def movement_periods(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    return mv.tag_periods(_t(spark, root).distinct_movements, as_of)
+    return mv.tag_periods(_movements(spark, root, "moved_at"), as_of)
 
 
 def brand_normalize(spark: SparkSession, root: str) -> DataFrame:
-    return mv.normalize_brands(_t(spark, root).distinct_movements)
+    return mv.normalize_brands(_movements(spark, root, "brand"))
 
 
 def movement_amount(spark: SparkSession, root: str) -> DataFrame:
-    return mv.resolve_amounts(_t(spark, root).distinct_movements)
+    return mv.resolve_amounts(_movements(spark, root, *mv.AMOUNT_COLUMNS))
 
 
 def movement_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -129,23 +137,25 @@ def movement_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def purchase_span(spark: SparkSession, root: str) -> DataFrame:
-    return me.purchase_span(me.movement_metrics(_t(spark, root).movements))
+    return me.purchase_span(me.movement_metrics(_t(spark, root).movements, figures=me.SPAN_FIGURES))
 
 
 def revenue_12m(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    return me.revenue_12m(me.movement_metrics(_t(spark, root).movements, as_of))
+    rows = _t(spark, root).movements
+    return me.revenue_12m(me.movement_metrics(rows, as_of, figures=me.REVENUE_FIGURES, where=mv.in_revenue_period(as_of)))
 
 
 def purchase_cycles(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    return me.purchase_cycles(me.movement_metrics(_t(spark, root).movements, as_of), as_of)
+    rows = _t(spark, root).movements
+    return me.purchase_cycles(me.movement_metrics(rows, as_of, figures=me.CYCLE_FIGURES, where=mv.in_cycle_period(as_of)), as_of)
 
 
 def current_cycle(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    return me.current_cycle(me.movement_metrics(_t(spark, root).movements, as_of))
+    return me.current_cycle(me.movement_metrics(_t(spark, root).movements, as_of, figures=me.CURRENT_FIGURES))
 
 
 def units_net(spark: SparkSession, root: str) -> DataFrame:
-    return me.units_net(me.movement_metrics(_t(spark, root).movements))
+    return me.units_net(me.movement_metrics(_t(spark, root).movements, figures=me.UNIT_FIGURES))
 
 
 def brand_net_value(spark: SparkSession, root: str) -> DataFrame:
@@ -160,6 +170,14 @@ def brand_diversity(spark: SparkSession, root: str) -> DataFrame:
     return br.brand_diversity(br.brand_values(_t(spark, root).movements))
 
 
+def cohort_retention(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return re.cohort_retention(_t(spark, root).movements, as_of)
+
+
+def monthly_sales_report(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return re.monthly_sales(_t(spark, root).movements, as_of)
+
+
 # --- receivables ---------------------------------------------------------
 
 
@@ -233,6 +251,41 @@ def credit_exposure(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return rc.credit_exposure(cu.choose_party(t.customers), rc.payment_metrics(t.receivables, as_of))
 
 
+def credit_headroom_alerts(spark: SparkSession, root: str, as_of=None, near: Decimal = Decimal("0.8")) -> DataFrame:
+    """Customers who use at least the share `near` of their credit limit."""
+    t = _t(spark, root)
+    return rc.credit_headroom(cu.choose_party(t.customers), rc.payment_metrics(t.receivables, as_of), near)
+
+
+def receivables_aging(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return rc.aging(_t(spark, root).receivables, as_of)
+
+
+def customer_full_report(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Purchase dates, payment behaviour and brand values of every coded party that has bought, owes or paid.
+
+    Parties that share a code each get a row. What a party has no records of is null.
+    """
+    t = _t(spark, root)
+    bought = me.movement_and_brand_metrics(t.movements, as_of, figures=me.SPAN_FIGURES).filter("has_sale")
+    purchases = bought.select(
+        "customer_code",
+        epoch_date_text("first_epoch").alias("first_purchase_date"),
+        epoch_date_text("last_epoch").alias("last_purchase_date"),
+        F.size("brand_values").cast("int").alias("brand_count"),
+        F.col("brand_values.brand").alias("brands"),
+        F.col("brand_values.net_value").alias("brand_values"),
+        F.lit(True).alias("_known"),
+    )
+    payments = rc.payment_metrics(t.receivables, as_of)
+    rows = cu.customer_codes(t.customers).filter("customer_code <> ''").join(purchases, "customer_code", "left").join(payments, "customer_code", "left")
+    return rows.filter("_known or entries is not null").select(
+        "customer_id", "customer_code", "name", "first_purchase_date", "last_purchase_date",
+        "entries", "paid", "upcoming", "overdue", *rc.BUCKETS, "days_overdue", "overdue_amount", "upcoming_amount",
+        "brand_count", "brands", "brand_values",
+    )
+
+
 # --- profiles and scores --------------------------------------------------
 
 

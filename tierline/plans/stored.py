@@ -21,7 +21,9 @@ from ..config import DEFAULT_SCORING, Bands, ScoringConfig
 from ..operators import calibration as ca
 from ..operators.scoring import score_profiles, tier_transitions
 from ..sources import profiles as sp
+from ..sources import result_files as rf
 from ..sources.tables import ErpTables
+from .outputs import write_table
 
 
 def _store(spark: SparkSession, root: str) -> DataFrame:
@@ -43,16 +45,6 @@ def metric_population(spark: SparkSession, root: str) -> DataFrame:
     return sp.metric_population(_store(spark, root))
 
 
-def metric_values(store: DataFrame) -> DataFrame:
-    """Long table (metric, value) of every metric's positive population."""
-    rev = sp.revenue_population(store).select(F.lit("revenue").alias("metric"), F.col("revenue_net").cast("double").alias("value"))
-    pop = sp.metric_population(store)
-    units = pop.filter(F.col("units_net") > 0).select(F.lit("units").alias("metric"), F.col("units_net").cast("double").alias("value"))
-    brands = pop.filter(F.col("brand_count") > 0).select(F.lit("brands").alias("metric"), F.col("brand_count").cast("double").alias("value"))
-    punct = pop.filter(F.col("punctuality") > 0).select(F.lit("punctuality").alias("metric"), F.col("punctuality").alias("value"))
-    return rev.unionByName(units).unionByName(brands).unionByName(punct)
-
-
 METRIC_ORDER = ["revenue", "units", "brands", "punctuality"]
 PERCENTILES = {
     "revenue": [10, 25, 50, 75, 90, 95, 99],
@@ -63,7 +55,7 @@ PCT_SCHEMA = StructType([StructField("metric", StringType()), StructField("p", I
 
 
 def metric_summary(spark: SparkSession, root: str) -> DataFrame:
-    return ca.summarize(metric_values(_store(spark, root)), METRIC_ORDER)
+    return ca.summarize(sp.metric_values(_store(spark, root)), METRIC_ORDER)
 
 
 def _pct_rows(spark: SparkSession, pct: dict) -> DataFrame:
@@ -72,12 +64,12 @@ def _pct_rows(spark: SparkSession, pct: dict) -> DataFrame:
 
 
 def metric_percentiles(spark: SparkSession, root: str) -> DataFrame:
-    long_df = metric_values(_store(spark, root)).filter(F.col("metric").isin(list(PERCENTILES)))
+    long_df = sp.metric_values(_store(spark, root), tuple(PERCENTILES))
     return _pct_rows(spark, ca.exact_percentiles(long_df, "value", PERCENTILES, group="metric"))
 
 
 def metric_percentiles_approx(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
-    long_df = metric_values(_store(spark, root)).filter(F.col("metric").isin(list(PERCENTILES)))
+    long_df = sp.metric_values(_store(spark, root), tuple(PERCENTILES))
     return _pct_rows(spark, ca.approx_percentiles(long_df, "value", PERCENTILES, group="metric", accuracy=accuracy))
 
 
@@ -195,24 +187,45 @@ def revenue_calibration_simple(spark: SparkSession, root: str) -> DataFrame:
 
 
 CAL_SCHEMA = StructType([StructField("metric", StringType()), StructField("points", IntegerType()), StructField("cut", LongType())])
-BRAND_CUTS = ((10, 6), (8, 4), (6, 2), (4, 1))
+BRAND_CUTS = (6, 4, 2, 1)
+# Percentiles that suggest the cuts for 10, 8, 6 and 4 points, and how they become whole numbers.
+CUT_PERCENTILES = {
+    "revenue": ((95, 90, 75, 50), ca.truncate_cut),
+    "units": ((95, 90, 75, 25), ca.truncate_cut),
+    "punctuality": ((90, 75, 50, 25), ca.round_cut),
+}
+
+
+def metric_cuts(values: DataFrame) -> dict[str, tuple[int, ...]]:
+    """Suggested cuts for 10, 8, 6 and 4 points of each metric found in a (metric, value) table.
+
+    Brand counts have constant cuts. A metric without values has no entry.
+    """
+    probs = {m: list(ps) for m, (ps, _) in CUT_PERCENTILES.items()} | {"brands": [50]}
+    pct = ca.exact_percentiles(values, "value", probs, group="metric")
+    cuts = {m: tuple(whole(pct[m, p]) for p in ps) for m, (ps, whole) in CUT_PERCENTILES.items() if (m, ps[0]) in pct}
+    return cuts | ({"brands": BRAND_CUTS} if ("brands", 50) in pct else {})
+
+
+def cut_rows(spark: SparkSession, cuts: dict[str, tuple[int, ...]]) -> DataFrame:
+    return spark.createDataFrame([(m, p, c) for m, cs in cuts.items() for p, c in zip((10, 8, 6, 4), cs)], CAL_SCHEMA)
 
 
 def metric_calibration_report(spark: SparkSession, root: str) -> DataFrame:
     """Suggested cuts for units (P95, P90, P75, P25 truncated), punctuality (P90..P25 rounded) and brands (constants)."""
-    store = _store(spark, root)
-    long_df = metric_values(store).filter(F.col("metric").isin("units", "brands", "punctuality"))
-    probs = {"units": [95, 90, 75, 25], "punctuality": [90, 75, 50, 25]}
-    pct = ca.exact_percentiles(long_df, "value", probs, group="metric")
-    sizes = ca.group_sizes(long_df, "value", "metric")
-    rows = []
-    if sizes.get("units"):
-        rows += [("units", pts, ca.truncate_cut(pct[("units", p)])) for pts, p in zip([10, 8, 6, 4], probs["units"])]
-    if sizes.get("brands"):
-        rows += [("brands", pts, c) for pts, c in BRAND_CUTS]
-    if sizes.get("punctuality"):
-        rows += [("punctuality", pts, ca.round_cut(pct[("punctuality", p)])) for pts, p in zip([10, 8, 6, 4], probs["punctuality"])]
-    return spark.createDataFrame(rows, CAL_SCHEMA)
+    return cut_rows(spark, metric_cuts(sp.metric_values(_store(spark, root), ("units", "brands", "punctuality"))))
+
+
+def settings_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Scoring cuts suggested by a folder of result files, for the next run.
+
+    Each file holds one profile or a list of profiles. Every profile read
+    counts, repeated customers included. Files that are not valid JSON are
+    skipped and listed, by name, in the written table `unreadable_result_files`.
+    """
+    rows = write_table(rf.read_result_folder(spark, folder), "result_file_profiles")
+    write_table(rows.filter(~F.col("readable")).select("file_name"), "unreadable_result_files")
+    return cut_rows(spark, metric_cuts(rf.metric_values(rows.filter("readable"))))
 
 
 # --- rescoring ----------------------------------------------------------------
@@ -348,26 +361,10 @@ def suggested_scoring(spark: SparkSession, root: str, current: ScoringConfig = D
     from one sorted pass over the three populations. A metric whose
     population is empty keeps its current bands.
     """
-    wanted = {"revenue": (95, 90, 75, 50), "units": (95, 90, 75, 25), "punctuality": (90, 75, 50, 25)}
-    long_df = metric_values(_store(spark, root)).filter(F.col("metric").isin(list(wanted)))
-    pct = ca.exact_percentiles(long_df, "value", {m: list(ps) for m, ps in wanted.items()}, group="metric")
-
-    def cuts(metric: str, conv) -> list[int] | None:
-        if any((metric, p) not in pct for p in wanted[metric]):
-            return None
-        return [conv(pct[(metric, p)]) for p in wanted[metric]]
-
-    out = current
-    rev = cuts("revenue", ca.truncate_cut)
-    if rev:
-        out = dataclasses.replace(out, revenue=Bands.of(*rev, floor_points=current.revenue.floor_points))
-    vol = cuts("units", ca.truncate_cut)
-    if vol:
-        out = dataclasses.replace(out, volume=Bands.of(*vol, floor_points=current.volume.floor_points))
-    pun = cuts("punctuality", ca.round_cut)
-    if pun:
-        out = dataclasses.replace(out, punctuality=Bands.of(*pun, floor_points=current.punctuality.floor_points))
-    return out
+    cuts = metric_cuts(sp.metric_values(_store(spark, root), tuple(CUT_PERCENTILES)))
+    criteria = {"revenue": "revenue", "units": "volume", "punctuality": "punctuality"}
+    bands = {criteria[m]: Bands.of(*c, floor_points=getattr(current, criteria[m]).floor_points) for m, c in cuts.items()}
+    return dataclasses.replace(current, **bands)
 
 
 def band_change_impact(spark: SparkSession, root: str, current: ScoringConfig = DEFAULT_SCORING) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from ..functions.columns import MONEY, QUANTITY, non_empty, parse_decimal_text, to_timestamp_utc
+from ..functions.columns import EPOCH_RANGE, MONEY, QUANTITY, non_empty, parse_decimal_text, to_timestamp_utc
 
 RAW_PARTIES = StructType([
     StructField("party_id", StringType()),
@@ -116,7 +116,7 @@ def conform_parties(raw: DataFrame) -> DataFrame:
         F.when(reg.isNull() | (reg == 0), F.lit(None).cast("timestamp"))
         .otherwise(to_timestamp_utc(reg))
         .alias("registered_at"),
-        F.col("credit_limit").cast(MONEY).alias("credit_limit"),
+        F.col("credit_limit").try_cast(MONEY).alias("credit_limit"),
     )
 
 
@@ -135,7 +135,10 @@ def distinct_movements(movements: DataFrame) -> DataFrame:
 
 
 def type_movements(raw: DataFrame) -> DataFrame:
-    """Cast raw movement columns to their typed form, row by row (no deduplication)."""
+    """Cast raw movement columns to their typed form, row by row (no deduplication).
+
+    A time, amount or quantity too large for its type becomes null; the row stays.
+    """
     return raw.select(
         "movement_id",
         "customer_code",
@@ -143,11 +146,11 @@ def type_movements(raw: DataFrame) -> DataFrame:
         "direction",
         "cancelled",
         to_timestamp_utc("moved_at").alias("moved_at"),
-        F.col("quantity").cast(QUANTITY).alias("quantity"),
+        F.col("quantity").try_cast(QUANTITY).alias("quantity"),
         "brand",
-        F.col("final_amount").cast(MONEY).alias("final_amount"),
-        F.col("gross_amount").cast(MONEY).alias("gross_amount"),
-        F.col("total_amount").cast(MONEY).alias("total_amount"),
+        F.col("final_amount").try_cast(MONEY).alias("final_amount"),
+        F.col("gross_amount").try_cast(MONEY).alias("gross_amount"),
+        F.col("total_amount").try_cast(MONEY).alias("total_amount"),
         "plain_amount",
     )
 
@@ -165,8 +168,7 @@ def conform_receivables(raw: DataFrame) -> DataFrame:
     for empty, zero or non-numeric text. Flags keep their nulls.
     """
     paid_num = parse_decimal_text("paid_at")
-    # Times beyond the year 9999 (such as milliseconds taken for seconds) and before year 1 are unreadable.
-    paid_secs = F.when((paid_num != 0) & paid_num.between(-62_135_596_800, 253_402_300_799), F.round(paid_num, 6))
+    paid_secs = F.when((paid_num != 0) & paid_num.between(*EPOCH_RANGE), F.round(paid_num, 6))
     return raw.select(
         "entry_id",
         *KEY_COLUMNS,
@@ -181,9 +183,9 @@ def conform_receivables(raw: DataFrame) -> DataFrame:
         "paid_at",
         F.col("paid_at").isNotNull().alias("has_paid_at"),
         F.timestamp_seconds(paid_secs).alias("paid_time"),
-        F.col("paid_amount").cast(MONEY).alias("paid_amount"),
+        F.col("paid_amount").try_cast(MONEY).alias("paid_amount"),
         "net_amount",
-        F.col("initial_amount").cast(MONEY).alias("initial_amount"),
+        F.col("initial_amount").try_cast(MONEY).alias("initial_amount"),
     )
 
 

@@ -12,6 +12,8 @@ exported result files can be fed straight back into calibration.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -88,37 +90,61 @@ def valid_documents(store: DataFrame) -> DataFrame:
     return p.withColumn("body_code", field("$.customer_code", "string"))
 
 
-def revenue_population(store: DataFrame) -> DataFrame:
-    """doc_id, customer_code, name, revenue_net of documents whose net revenue is above 0."""
-    p = valid_documents(store)
-    net = field("$.revenue.net", "decimal(18,2)")
-    return p.select(
-        "doc_id",
-        F.col("body_code").alias("customer_code"),
-        field("$.name", "string").alias("name"),
-        net.alias("revenue_net"),
-    ).filter(F.col("revenue_net") > 0)
+REVENUE_NET = ("$.revenue.net", "decimal(18,2)")
 
 
-def metric_population(store: DataFrame) -> DataFrame:
-    """Net units, brand count and punctuality of documents where any of them is above 0.
+def metric_columns(field: Callable[[str, str], Column] = field) -> dict[str, Column]:
+    """Net units, brand count and punctuality of a parsed document, 0 where missing or unreadable.
 
-    Missing, null or unreadable values count as 0; a brand count of 0 falls
-    back to the length of the brand list.
+    A brand count of 0 falls back to the length of the brand list. `field`
+    reads the value at a path of the document as a type.
     """
-    p = valid_documents(store)
     units = F.coalesce(field("$.units.net", "decimal(18,4)"), F.lit(0).cast(DecimalType(18, 4)))
     count = F.coalesce(field("$.brand_count", "int"), F.lit(0))
     listed = F.coalesce(F.size(field("$.brands", "array<variant>")), F.lit(0))
-    brands = F.when(count == 0, listed).otherwise(count).cast("int")
     punct = F.coalesce(field("$.payments.on_time_pct", "double"), F.lit(0.0)) + F.coalesce(
         field("$.payments.late_7_pct", "double"), F.lit(0.0)
     )
-    out = p.select(
+    return {
+        "units_net": units.cast(DecimalType(18, 4)),
+        "brand_count": F.when(count == 0, listed).otherwise(count).cast("int"),
+        "punctuality": punct,
+    }
+
+
+def revenue_population(store: DataFrame) -> DataFrame:
+    """doc_id, customer_code, name, revenue_net of documents whose net revenue is above 0."""
+    return valid_documents(store).select(
         "doc_id",
         F.col("body_code").alias("customer_code"),
-        units.cast(DecimalType(18, 4)).alias("units_net"),
-        brands.alias("brand_count"),
-        punct.alias("punctuality"),
+        field("$.name", "string").alias("name"),
+        field(*REVENUE_NET).alias("revenue_net"),
+    ).filter(F.col("revenue_net") > 0)
+
+
+def metric_population(store: DataFrame) -> DataFrame:
+    """Net units, brand count and punctuality of documents where any of them is above 0."""
+    out = valid_documents(store).select(
+        "doc_id",
+        F.col("body_code").alias("customer_code"),
+        *[c.alias(name) for name, c in metric_columns().items()],
     )
     return out.filter((F.col("units_net") > 0) | (F.col("brand_count") > 0) | (F.col("punctuality") > 0))
+
+
+METRICS = ("revenue", "units", "brands", "punctuality")
+
+
+def metric_values(store: DataFrame, metrics: tuple[str, ...] = METRICS) -> DataFrame:
+    """Long table (metric, value) of each metric's positive population; every document is parsed once."""
+    return positive_values(valid_documents(store), metrics)
+
+
+def positive_values(
+    docs: DataFrame, metrics: tuple[str, ...] = METRICS, field: Callable[[str, str], Column] = field
+) -> DataFrame:
+    """(metric, value) of the chosen metrics of parsed documents, where above 0."""
+    found = metric_columns(field)
+    columns = {"revenue": field(*REVENUE_NET), "units": found["units_net"], "brands": found["brand_count"], "punctuality": found["punctuality"]}
+    pairs = F.array(*[F.struct(F.lit(m).alias("metric"), columns[m].cast("double").alias("value")) for m in metrics])
+    return docs.select(F.inline(pairs)).filter(F.col("value") > 0)
