@@ -25,11 +25,18 @@ def in_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def _kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    return docs.join(verdicts.where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """The documents that stay, each once. Rows without a doc_id cannot be judged and all stay."""
+    stay = docs.join(verdicts.where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    ids = docs.select("doc_id").where("doc_id IS NOT NULL")
+    repeated = ids.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id")
+    if not repeated.isEmpty():
+        once = stay.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])
+        stay = stay.join(repeated, "doc_id", "left_anti").select(docs.columns).union(once)
+    return stay.union(docs.where("doc_id IS NULL"))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one of all documents with the same text."""
+    """Keep one of all documents with the same text, and one row of each document."""
     return _kept(docs, exact.copies(docs))
 
 

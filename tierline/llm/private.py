@@ -30,7 +30,6 @@ CANDIDATE = r"(?:\G|(?<![A-Za-z0-9._%+@/-]))[A-Za-z._%+@/-]*+[0-9][A-Za-z0-9._%+
 MIN_LENGTH, MIN_DIGITS = 8, 2
 #: Characters looked at on either side.
 AROUND = 40
-ROUNDS = 3
 #: Known instances that a trusted pattern has, and their least share.
 MIN_KNOWN, MIN_SHARE = 3, 0.8
 
@@ -61,6 +60,11 @@ def _valid(kind: Column, value: Column) -> Column:
     )
 
 
+def _id() -> Column:
+    """A doc_id that joins: equal texts have equal finds, so a missing one can stand with those of document 0."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(0))
+
+
 def _matches(docs: DataFrame) -> DataFrame:
     """doc_id, version, kind, start, end, value and the text on either side of every match."""
     quoted = lambda p: "'" + p.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -71,7 +75,7 @@ def _matches(docs: DataFrame) -> DataFrame:
         found.append(
             f"if({needed}, transform(arrays_zip({between}, {hits}), (x, i) -> struct({k} AS kind_no, i AS place, length(x.`0`) AS gap, x.`1` AS value, right(x.`0`, {AROUND}) AS left_text, left(x.`0`, {AROUND}) AS right_text)), array())"
         )
-    rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text", F.expr("text RLIKE '[0-9]'").alias("has_digit"))
+    rows = docs.select(_id().alias("doc_id"), F.xxhash64("text").alias("version"), "text", F.expr("text RLIKE '[0-9]'").alias("has_digit"))
     rows = rows.where("has_digit OR contains(text, '@')").select("doc_id", "version", F.explode(F.expr(f"concat({', '.join(found)})")).alias("m"))
     rows = written(rows.select("doc_id", "version", "m.*").distinct(), "matches")
     # Where a match starts follows from the lengths of all that stands before it.
@@ -96,10 +100,14 @@ def _patterns(left: Column, right: Column) -> Column:
     return F.array_compact(F.array(given("1 ", one, one), given("2 ", two, two), given("3 ", F.concat(one, F.lit("_"), after), F.when(after != "", one).otherwise(""))))
 
 
-def _known_instances(edges: DataFrame, rounds: int) -> DataFrame:
-    """Instances of trusted patterns, from rows of (pattern, value, seed). Seeds are left out."""
-    trusted = None
-    for _ in range(rounds):
+def _known_instances(edges: DataFrame) -> DataFrame:
+    """Instances of trusted patterns, from rows of (pattern, value, seed). Seeds are left out.
+
+    What is found once stays known and may make further patterns trusted. The
+    search ends with the first round that finds nothing new.
+    """
+    trusted, n = None, -1
+    while True:
         known = edges if trusted is None else edges.join(trusted, "value", "left").withColumn("seed", F.greatest("seed", F.coalesce("found", F.lit(0))))
         good = (
             known.groupBy("pattern")
@@ -107,13 +115,15 @@ def _known_instances(edges: DataFrame, rounds: int) -> DataFrame:
             .where((F.col("known") >= MIN_KNOWN) & (F.col("known") >= MIN_SHARE * F.col("n")))
             .select("pattern")
         )
-        trusted = edges.where("seed = 0").join(good, "pattern", "left_semi").select("value", F.lit(1).alias("found")).distinct()
-        trusted = written(trusted, "learned-identifiers")
-    return trusted.select("value")
+        found = edges.where("seed = 0").join(good, "pattern", "left_semi").select("value", F.lit(1).alias("found"))
+        trusted = written((found if trusted is None else found.union(trusted)).distinct(), "learned-identifiers")
+        before, n = n, trusted.count()
+        if n in (0, before):
+            return trusted.select("value")
 
 
-def private_spans(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """doc_id, version (a hash of the text), kind_no, kind, start and end of all personal data.
+def private_spans(docs: DataFrame) -> DataFrame:
+    """doc_id (0 for null), version (a hash of the text), kind_no, kind, start and end of all personal data.
 
     Positions count characters, the end exclusive. Learned identifiers have the
     kind `id` and never overlap the others.
@@ -125,7 +135,7 @@ def private_spans(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     candidates = rows.where(F.col("kind") == LEARNED).join(taken, ["doc_id", "version"], "left").where(free).drop("taken")
     edge = lambda df, seed: df.select(F.explode(_patterns(F.col("left_text"), F.col("right_text"))).alias("pattern"), "value", F.lit(seed).alias("seed"))
     edges = written(edge(fixed, 1).union(edge(candidates, 0)).groupBy("pattern", "value").agg(F.max("seed").alias("seed")), "pattern-instances")
-    learned = candidates.join(_known_instances(edges, rounds), "value", "left_semi")
+    learned = candidates.join(_known_instances(edges), "value", "left_semi")
     columns = ["doc_id", "version", "kind_no", "kind", "start", "end"]
     return fixed.select(columns).union(learned.select(columns))
 
@@ -142,11 +152,11 @@ def personal_data(docs: DataFrame) -> DataFrame:
     `docs` are ignored.
     """
     spans = private_spans(docs).groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "kind_no", "end", "kind")).alias("all"))
-    rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version")).join(spans, ["doc_id", "version"], "left")
+    rows = docs.select(F.col("doc_id").cast("long").alias("own_id"), _id().alias("doc_id"), F.xxhash64("text").alias("version")).join(spans, ["doc_id", "version"], "left")
     found = F.coalesce(F.col("all"), F.expr("array()").cast("array<struct<start:bigint, kind_no:int, end:bigint, kind:string>>"))
     count = lambda kind: F.size(F.filter("all", lambda s: s["kind"] == kind)).cast("long")
     return rows.withColumn("all", found).select(
-        "doc_id",
+        F.col("own_id").alias("doc_id"),
         *[count(kind).alias(f"n_{kind}") for kind in KINDS],
         F.sha2(_listed(F.filter("all", lambda s: s["kind"] != LEARNED)), 256).alias("base_sha256"),
         _listed(F.col("all")).alias("spans"),
@@ -161,7 +171,7 @@ def masked(docs: DataFrame) -> DataFrame:
     beyond it. Texts without personal data stay as they are.
     """
     spans = private_spans(docs).groupBy("doc_id", "version").agg(F.array_sort(F.collect_list(F.struct("start", "end", "kind"))).alias("spans"))
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version"), "text")
+    rows = docs.select(F.struct("*").alias("row"), _id().alias("doc_id"), F.xxhash64("text").alias("version"), "text")
     text = F.expr("""
         aggregate(
             spans,
