@@ -7,11 +7,11 @@ is its prediction, and a narrow lead over the runner-up is a rejection.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,12 +32,14 @@ SHARPNESS = 40.0
 
 RESULT = "struct<lang:string, score:double, margin:double, accepted:boolean>"
 
-_NO_LETTERS = re.compile(r"[\W\d_]+")
+_NO_LETTERS = regex.compile(r"[^\p{L}\p{M}]+")
+_LETTER = regex.compile(r"\p{L}")
 
 
 def letters(text: str) -> str:
-    """The words of a text in lower case, without digits and symbols."""
-    return _NO_LETTERS.sub(" ", text.lower()).strip()
+    """The words of a text in lower case, without numbers and symbols; nothing if it has no letter."""
+    words = _NO_LETTERS.sub(" ", text.lower()).strip()
+    return words if _LETTER.search(words) else ""
 
 
 def fit_dictionaries(labelled: DataFrame, max_texts: int = MAX_TEXTS, excerpt: int = EXCERPT) -> dict[str, bytes]:
