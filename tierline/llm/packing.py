@@ -54,8 +54,8 @@ class WordTokenizer:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def _word(self, word: str) -> bytes:
-        # Letters and a final full stop or comma are encoded apart by the tokenizer as well.
-        if word[-1:] in (".", ",") and word[:-1].isalpha():
+        # Plain letters and a final full stop or comma are encoded apart by the tokenizer as well.
+        if word[-1:] in (".", ",") and word.isascii() and word[:-1].isalpha():
             return self.stems[word[:-1]] + self.stems[word[-1]]
         return self.stems[word]
 
