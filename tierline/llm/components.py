@@ -40,3 +40,18 @@ def components(links: DataFrame) -> DataFrame:
             break
         before = after
     return now.select(F.col("a").alias("key"), F.col("b").alias("root"))
+
+
+def joined(roots: DataFrame | None, links: DataFrame) -> DataFrame:
+    """The `components` of all links so far, from those of the earlier ones and new links.
+
+    Only what the new links say about earlier roots is searched, so links
+    inside a component cost no more than a lookup.
+    """
+    if roots is None:
+        return components(links)
+    of = lambda side: roots.select(F.col("key").alias(side), F.col("root").alias(f"root_{side}"))
+    ends = links.join(of("a"), "a", "left").join(of("b"), "b", "left")
+    new = components(ends.select(F.coalesce("root_a", "a").alias("a"), F.coalesce("root_b", "b").alias("b")))
+    moved = roots.join(new.select(F.col("key").alias("root"), F.col("root").alias("new_root")), "root", "left")
+    return written(moved.select("key", F.coalesce("new_root", "root").alias("root")).union(new.select("key", "root")), "components")

@@ -6,23 +6,23 @@ random order at each step, so similar documents tend to stay together. Nodes
 that are still crowded branch further; in small nodes all documents are
 compared. Candidates are confirmed on the full sets.
 
-Only components of linked documents are asked for. So a first round links each
-document to its best match in each node, and a second compares every pair of a
-node that the first has left in different components.
+Only components of linked documents are asked for. So each document is first
+linked to its best match in one tree. In the other trees, only the best match
+between two components is looked up. Then every pair of a node that is still in
+different components is compared.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .components import components
+from .components import joined
 from .tables import documents, written
 from .words import window_hashes, word_hashes
 
@@ -133,7 +133,7 @@ def _compared(rows: dict[str, np.ndarray], percent: int, reach: int | None) -> t
     """Positions and matches of the pairs in each group that may be similar and lie in different components.
 
     One of a pair has to be a probe. With a reach, only the best later match of
-    each row is returned. Without one, a pair that already met in an earlier
+    each component in a group is returned. Without one, a pair that already met in an earlier
     tree is left to that tree.
     """
     group, component, probe, signature, tree, far = (rows[c] for c in ("group", "component", "probe", "signature", "tree", "far"))
@@ -157,9 +157,11 @@ def _compared(rows: dict[str, np.ndarray], percent: int, reach: int | None) -> t
         return (np.empty(0, np.int64),) * 3
     a, b, same = np.concatenate(found, axis=1)
     if reach:
-        order = np.lexsort((-same, a))
+        from_group = np.searchsorted(starts, a, side="right")
+        order = np.lexsort((-same, component[a], from_group))
         a, b, same = a[order], b[order], same[order]
-        first = np.concatenate([[True], a[1:] != a[:-1]]) if len(a) else np.empty(0, bool)
+        run = np.stack([from_group[order], component[a]])
+        first = np.concatenate([[True], (run[:, 1:] != run[:, :-1]).any(axis=0)]) if len(a) else np.empty(0, bool)
         a, b, same = a[first], b[first], same[first]
     return a, b, same
 
@@ -194,15 +196,32 @@ def _candidates(members: DataFrame, percent: int, reach: int | None = None) -> D
     return found.groupBy("a", "b").agg(F.max("same").alias("same"))
 
 
+class _Sets(dict):
+    """Shingle sets of the texts met last, up to a number of bytes."""
+
+    def __init__(self, width: int, most: int = 32 << 20):
+        super().__init__()
+        self.width, self.most, self.size = width, most, 0
+
+    def __missing__(self, text: bytes) -> np.ndarray:
+        found = shingles(text, self.width)
+        self.size += len(text) + found.nbytes
+        if self.size > self.most:
+            self.clear()
+            self.size = len(text) + found.nbytes
+        self[text] = found
+        return found
+
+
 def similar(width: int, percent: int) -> Column:
     """Whether the full shingle sets of `text_a` and `text_b` are as similar as asked."""
 
     @F.arrow_udf("boolean")
     def run(first: pa.Array, second: pa.Array) -> pa.Array:
-        sets = lru_cache(maxsize=512)(lambda text: shingles(text, width))
+        sets = _Sets(width)
         out = []
         for a, b in zip(first, second):
-            a, b = sets(a.as_py()), sets(b.as_py())
+            a, b = sets[a.as_py()], sets[b.as_py()]
             shared = len(np.intersect1d(a, b, assume_unique=True))
             out.append(100 * shared >= percent * (len(a) + len(b) - shared))
         return pa.array(out, pa.bool_())
@@ -233,29 +252,41 @@ def near_copies(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) ->
     nodes = written(_tree_nodes(sets), "tree-nodes")
     signed = sets.select("key", "signature", F.col("nodes.far").alias("far"))
 
-    # First round: the best match of each document among its neighbours in each node.
-    block = F.pmod(F.xxhash64("key", "node"), F.ceil(F.col("size") / BLOCK))
-    members = nodes.select("node", "tree", block.alias("block"), "key", F.col("key").alias("component"), F.lit(True).alias("probe")).join(signed, "key")
-    best = written(_candidates(members, percent, REACH), "best-matches")
-    used = best.select(F.col("a").alias("key")).union(best.select(F.col("b").alias("key"))).distinct()
-    texts = _texts(docs, sets, used)
-    links = written(_confirmed(best, texts, width, percent), "confirmed")
-
-    # Second round: all pairs of a node that are still in different components.
-    roots = components(links)
-    labelled = nodes.join(roots, "key", "left").select("node", "tree", "size", "key", F.coalesce("root", "key").alias("component"))
-    parts = labelled.groupBy("node", "component").agg(F.count("*").alias("n"))
-    mixed = parts.groupBy("node").agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    left = written(labelled.join(mixed.select("node", F.col("main.component").alias("main")), "node").withColumn("probe", F.col("component") != F.col("main")), "unlinked")
+    def confirmed(pairs: DataFrame, name: str) -> DataFrame:
+        used = pairs.select(F.col("a").alias("key")).union(pairs.select(F.col("b").alias("key"))).distinct()
+        return written(_confirmed(pairs, _texts(docs, sets, used), width, percent), name)
+
+    # The best matches: of each document in the first tree, then between what is still apart in the others.
+    roots = tried = None
+    for trees in (F.col("tree") == 0, F.col("tree") > 0):
+        left = _apart(nodes.where(trees), roots)
+        block = F.pmod(F.xxhash64("key", "node"), F.ceil(F.col("size") / BLOCK))
+        members = left.select("node", "tree", block.alias("block"), "key", "component", F.lit(True).alias("probe")).join(signed, "key")
+        best = written(_candidates(members, percent, REACH), "best-matches")
+        roots = joined(roots, confirmed(best, "confirmed"))
+        tried = best if tried is None else tried.union(best)
+
+    # All pairs of a node that are still in different components.
+    left = written(_apart(nodes, roots), "unlinked")
     blocks = F.ceil(F.col("size") / BLOCK)
     # Rows outside a node's main component meet all of its blocks; the others stay in their own.
     spread = F.when(F.col("probe"), F.sequence(F.lit(0).cast("long"), blocks - 1)).otherwise(F.array(F.pmod(F.xxhash64("key", "node"), blocks)))
     members = left.select("node", "tree", F.explode(spread).alias("block"), "key", "component", "probe").join(signed, "key")
-    rest = written(_candidates(members, percent).join(best, ["a", "b"], "left_anti"), "other-matches")
-    used = rest.select(F.col("a").alias("key")).union(rest.select(F.col("b").alias("key"))).distinct()
-    links = links.union(_confirmed(rest, _texts(docs, sets, used), width, percent))
+    rest = written(_candidates(members, percent).join(tried, ["a", "b"], "left_anti"), "other-matches")
+    if not rest.isEmpty():
+        roots = joined(roots, confirmed(rest, "confirmed"))
+
+    return _labelled(rows.select("doc_id", "n_shingles", "key"), roots)
+
 
-    return _labelled(rows.select("doc_id", "n_shingles", "key"), components(links))
+def _apart(nodes: DataFrame, roots: DataFrame | None) -> DataFrame:
+    """The rows of nodes that hold several components, with their `component` and whether it is not the node's main one (`probe`)."""
+    if roots is None:
+        return nodes.withColumn("component", F.col("key"))
+    labelled = nodes.join(roots, "key", "left").select("node", "tree", "size", "key", F.coalesce("root", "key").alias("component"))
+    parts = labelled.groupBy("node", "component").agg(F.count("*").alias("n"))
+    mixed = parts.groupBy("node").agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
+    return labelled.join(mixed.select("node", F.col("main.component").alias("main")), "node").withColumn("probe", F.col("component") != F.col("main")).drop("main")
 
 
 def _texts(docs: DataFrame, sets: DataFrame, used: DataFrame) -> DataFrame:
