@@ -323,8 +323,8 @@ def counted(rows: DataFrame, files: Tokenizers, base: int, counts) -> np.ndarray
     return out
 
 
-def looked_up(rows: DataFrame, files: Tokenizers, base: int, counts) -> DataFrame:
-    """Adds what the links of each text count (`count_sum`), and how many of them no other of their first id beats (`n_best`)."""
+def looked_up(rows: DataFrame, files: Tokenizers, base: int, counts, columns: list[str]) -> DataFrame:
+    """The chosen columns, with what the links of each text count added to `count_sum`, and those that no other of their first id beats to `n_best`."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = counts.value
@@ -336,17 +336,17 @@ def looked_up(rows: DataFrame, files: Tokenizers, base: int, counts) -> DataFram
                 text, times, here = text[which], times[which], slice(first, first + len(groups.texts))
                 best[here] += _per_text(times * known.best[at], text, len(groups.texts))
                 total[here] += _per_text(times * known.documents[at], text, len(groups.texts))
-            columns = {c: batch.column(c) for c in batch.schema.names} | {"n_best": pa.array(best), "count_sum": pa.array(total)}
-            yield pa.RecordBatch.from_pydict(columns)
+            found = {"n_best": pa.array(best), "count_sum": pa.array(total)}
+            yield pa.RecordBatch.from_pydict({c: found.get(c, batch.column(c)) for c in columns})
 
-    return rows.mapInArrow(run, rows.schema)
+    return rows.mapInArrow(run, rows.select(columns).schema)
 
 
 def align(docs: DataFrame, files: Tokenizers, most: int = SLICE) -> DataFrame:
-    """Token ids of both tokenizers for every text, their groups, and how common their links are in all texts.
+    """How every text's tokens group between both tokenizers, and how common their links are in all texts.
 
-    A row has doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum,
-    groups_sha256, and the ids a and b (binary). Texts that are null or
+    A row has doc_id, n_a, n_b, n_groups, n_links, groups_sha256, n_best and
+    count_sum; `aligned` gives the token ids themselves. Texts that are null or
     empty, or that the tokens do not spell out exactly, have no tokens: zeros
     and an empty digest. Repeated rows each count as a document, and extra
     columns of `docs` are ignored. At most `most` pairs are counted at a time.
@@ -355,6 +355,7 @@ def align(docs: DataFrame, files: Tokenizers, most: int = SLICE) -> DataFrame:
     base = len(aligner(files).lengths_b)
     zero = F.lit(0).cast("long")
     rows = written(aligned(docs, files), "aligned").withColumns({"n_best": zero, "count_sum": zero})
+    results = [c for c in rows.columns if c not in ("a", "b")]
     pairs = written(distinct_pairs(rows, files, base), "token-pairs")
     slices = -(-pairs.count() // most)
     for k in range(slices):
@@ -364,9 +365,9 @@ def align(docs: DataFrame, files: Tokenizers, most: int = SLICE) -> DataFrame:
         keys.judge(counted(rows, files, base, bare), base)
         bare.destroy()
         full = sc.broadcast(keys)
-        rows = written(looked_up(rows, files, base, full), "counted-links")
+        rows = written(looked_up(rows, files, base, full, results if k == slices - 1 else rows.columns), "counted-links")
         full.destroy()
-    return rows
+    return rows.select(results)
 
 
 def aligned_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
