@@ -152,7 +152,7 @@ def summed(docs: DataFrame, ranks: str, model: Model) -> np.ndarray:
         sums = lexicon = None
         for batch in batches:
             if sums is None:
-                subwords, sums = Subwords(ranks), Sums(model)
+                subwords, sums = Subwords(ranks), Sums(shared.value)
             if lexicon is None or len(lexicon) > REMEMBERED:
                 lexicon = Lexicon(subwords, (np.empty(0, np.int64),) * 2)
             for at in range(0, len(batch), 256):
@@ -183,6 +183,7 @@ def summed(docs: DataFrame, ranks: str, model: Model) -> np.ndarray:
         yield from blocks({k: (np.arange(len(t)) * BLOCKS + k, t) for k, t in totals.items()})
 
     height = len(Sums(model).table)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
     schema = "block int, rows binary, sums binary"
     table = np.zeros(((height // BLOCKS + 1) * BLOCKS, ROW))
     # One task for each core, as every task sends a table that hardly grows with its texts.
@@ -190,6 +191,7 @@ def summed(docs: DataFrame, ranks: str, model: Model) -> np.ndarray:
     for r in texts.mapInArrow(run, schema).repartition("block").mapInArrow(add, schema).collect():
         rows, values = read(r.rows, r.sums)
         table[rows] = values
+    shared.destroy()
     return table[:height]
 
 
@@ -217,20 +219,21 @@ def score_documents(docs: DataFrame, ranks: str) -> DataFrame:
     words, vocabulary = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     ends = training.count()
     total, vocabulary = words + ends, vocabulary + (ends > 0)
-    frequent = most_frequent(counts)
     model = fit(training, ranks)
+    shared = docs.sparkSession.sparkContext.broadcast((model, most_frequent(counts)))
     below = float(np.log10(total + vocabulary + 1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, frequent = shared.value
         subwords = Subwords(ranks)
         lexicon = Lexicon(subwords, frequent)
         for batch in batches:
             for at in range(0, len(batch), 256):
-                yield measured(batch.slice(at, 256), lexicon)
+                yield measured(batch.slice(at, 256), lexicon, model)
             if len(lexicon) > REMEMBERED:
                 lexicon = Lexicon(subwords, frequent)
 
-    def measured(batch: pa.RecordBatch, lexicon: Lexicon) -> pa.RecordBatch:
+    def measured(batch: pa.RecordBatch, lexicon: Lexicon, model: Model) -> pa.RecordBatch:
         lists = [lexicon.numbers(t.as_buffer().to_pybytes() if t.is_valid else b"") for t in batch.column(2)]
         lexicon.learn()
         n_words = np.fromiter(map(len, lists), np.int64, len(lists))
@@ -259,6 +262,7 @@ def score_documents(docs: DataFrame, ranks: str) -> DataFrame:
     subwords_end = model.embedding.shape[0] - 1
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), F.col("text").cast("binary").alias("text"))
     partial = written(texts.mapInArrow(run, PARTIAL), "partial-scores")
+    shared.destroy()
 
     # Rare words get their counts by a join; their terms are then added to each text's.
     rare = partial.select("doc_id", "version", F.posexplode("rare").alias("place", "r")).select("doc_id", "version", "place", "r.word", "r.log_p")
