@@ -184,7 +184,8 @@ def manifest(docs: DataFrame, tampered: Column) -> DataFrame:
     each has its own. Extra columns of `docs` are ignored. Every task proves a
     block of 4,096 neighbours; only one row per language comes together in one task.
     """
-    leaves = written(_placed(docs.select("lang", F.col("doc_id").cast("long"), leaf().alias("leaf"), tampered.alias("tampered"))), "leaves")
+    hashed = written(docs.select("lang", F.col("doc_id").cast("long"), leaf().alias("leaf"), tampered.alias("tampered")), "leaf-hashes")
+    leaves = written(_placed(hashed), "leaves")
     nodes = _upper_nodes(leaves)
     roots = nodes.where(F.col("level") == F.expr(HEIGHT)).select("tree", F.col("node").alias("subroot"))
     fetched = _requests(leaves).join(nodes.select("tree", "level", "place", "node"), ["tree", "level", "place"])
