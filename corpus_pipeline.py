@@ -19,7 +19,8 @@ from tierline.llm.tables import documents, written
 
 def in_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop texts without letters and those whose language is not clear; fill in missing languages."""
-    found = langid.language_of(langid.fit_dictionaries(docs))("text")
+    # Used by a filter and by a column: as it is not called deterministic, Spark runs it once for both.
+    found = langid.language_of(langid.fit_dictionaries(docs)).asNondeterministic()("text")
     rows = docs.select(F.struct("*").alias("row"), found.alias("found")).where("found.accepted")
     return rows.select(F.col("row").withField("lang", F.coalesce("row.lang", "found.lang")).alias("row")).select("row.*")
 
