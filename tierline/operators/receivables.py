@@ -39,14 +39,14 @@ OVERDUE = "overdue"
 BUCKETS = ("on_time", "late_7", "late_15", "late_30", "late_over_30")
 
 
+def is_title(rules: ReceivableRules = DEFAULT_RECEIVABLE_RULES) -> Column:
+    """Receivable titles that were not replaced, whatever their payment method."""
+    return (F.col("entry_type") == F.lit(rules.entry_type)) & is_false("replaced") & is_true("is_title")
+
+
 def eligible(rules: ReceivableRules = DEFAULT_RECEIVABLE_RULES) -> Column:
     """Receivable titles, not replaced, paid by one of the bank-slip methods."""
-    return (
-        (F.col("entry_type") == F.lit(rules.entry_type))
-        & is_false("replaced")
-        & is_true("is_title")
-        & F.col("method").isin(list(rules.methods))
-    )
+    return is_title(rules) & F.col("method").isin(list(rules.methods))
 
 
 def eligible_receivables(receivables: DataFrame, rules: ReceivableRules = DEFAULT_RECEIVABLE_RULES) -> DataFrame:
@@ -307,14 +307,35 @@ def credit_headroom(chosen_parties: DataFrame, metrics: DataFrame, near: Decimal
     )
 
 
+def code_links(receivables: DataFrame) -> DataFrame:
+    """`a` and `b`: codes that one entry names together, each with the entry's first."""
+    codes = receivables.select(attributed_codes().alias("codes")).filter(F.size("codes") > 1)
+    return codes.select(F.col("codes")[0].alias("a"), F.explode(F.slice("codes", 2, len(KEY_COLUMNS))).alias("b"))
+
+
+def group_exposure(groups: DataFrame, chosen_parties: DataFrame, receivables: DataFrame, as_of=None) -> DataFrame:
+    """Joint credit limit and use of groups of codes (see `linking.linked_groups`), one row per code.
+
+    All codes of an entry are in one group, so its first code finds the group
+    and the entry counts once.
+    """
+    aged = aged_receivables(receivables, as_of).filter(F.col("status").isin(UPCOMING, OVERDUE))
+    owed = aged.withColumn("customer_code", F.try_element_at(attributed_codes(), F.lit(1))).groupBy("customer_code").agg(
+        F.sum("open_amount").alias("used"), F.sum(F.when(F.col("status") == OVERDUE, F.col("open_amount"))).alias("overdue")
+    )
+    members = groups.join(chosen_parties.select("customer_code", "credit_limit"), "customer_code", "left").join(owed, "customer_code", "left")
+    total = lambda c: bround_money(F.coalesce(F.sum(c), F.lit(0)))
+    joint = members.groupBy("group_code").agg(total("credit_limit").alias("group_limit"), total("used").alias("group_used"), total("overdue").alias("group_overdue"))
+    return groups.join(joint, "group_code").select("customer_code", "group_code", "group_size", "group_limit", "group_used", "group_overdue")
+
+
 # ---------------------------------------------------------------------------
 # The whole ledger
 
 
 def open_titles(receivables: DataFrame, rules: ReceivableRules = DEFAULT_RECEIVABLE_RULES) -> DataFrame:
     """Unpaid receivable titles of every payment method, with rolled due time and open amount."""
-    titles = (F.col("entry_type") == F.lit(rules.entry_type)) & is_false("replaced") & is_true("is_title")
-    return with_rolled_due(receivables.filter(titles & ~is_paid())).withColumn("open_amount", open_amount())
+    return with_rolled_due(receivables.filter(is_title(rules) & ~is_paid())).withColumn("open_amount", open_amount())
 
 
 def aging(receivables: DataFrame, as_of=None) -> DataFrame:

@@ -16,6 +16,7 @@ from ..config import DEFAULT_SCORING, ScoringConfig
 from ..functions.columns import QUANTITY, epoch_date_text
 from ..operators import brands as br
 from ..operators import customers as cu
+from ..operators import linking as li
 from ..operators import metrics as me
 from ..operators import movements as mv
 from ..operators import receivables as rc
@@ -257,6 +258,13 @@ def credit_headroom_alerts(spark: SparkSession, root: str, as_of=None, near: Dec
     return rc.credit_headroom(cu.choose_party(t.customers), rc.payment_metrics(t.receivables, as_of), near)
 
 
+def linked_customer_exposure(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Customers tied together by shared ledger entries, with their group's joint credit limit and use."""
+    t = _t(spark, root)
+    groups = write_table(li.linked_groups(rc.code_links(t.receivables), lambda df: write_table(df, "code_links")), "code_groups")
+    return rc.group_exposure(groups, cu.choose_party(t.customers), t.receivables, as_of)
+
+
 def receivables_aging(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return rc.aging(_t(spark, root).receivables, as_of)
 
