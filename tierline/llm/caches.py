@@ -9,7 +9,7 @@ from itertools import islice
 class Memory(dict):
     """Values by word, made on first use.
 
-    When it is full, `shrink` forgets the younger half: frequent words come
+    When it is full, `shrink` forgets all but the oldest: frequent words come
     early and stay. Forgotten words are made again, so results never change.
     """
 
@@ -22,8 +22,10 @@ class Memory(dict):
         self[word] = value = self.make(word)
         return value
 
-    def shrink(self) -> None:
-        if len(self) > self.most:
-            older = dict(islice(self.items(), self.most // 2))
+    def shrink(self, most: int | None = None) -> None:
+        """Keep half as many words as fit, if there are more than that; `most` is for this call only."""
+        most = self.most if most is None else most
+        if len(self) > most:
+            older = dict(islice(self.items(), most // 2))
             self.clear()
             self.update(older)

@@ -27,6 +27,9 @@ WINDOW = 2048
 END_ID = 1
 #: Longest piece of what is left of a document after its whole windows.
 PIECE = 512
+#: Words that a Python worker remembers during a task, and twice as many as it takes on to the next.
+REMEMBERED = 300_000
+BETWEEN_TASKS = 80_000
 #: Pieces that are packed together, about.
 BLOCK = 2048
 
@@ -44,8 +47,8 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.merges = self.tokenizer.model
-        self.words = Memory(self._word)
-        self.stems = Memory(self._encode)
+        self.words = Memory(self._word, REMEMBERED)
+        self.stems = Memory(self._encode, REMEMBERED)
 
     def _encode(self, text: str) -> bytes:
         if text.isascii() and text.isalpha():
@@ -63,9 +66,9 @@ class WordTokenizer:
         """The ids as little-endian unsigned 32-bit numbers."""
         return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
 
-    def shrink(self) -> None:
-        self.words.shrink()
-        self.stems.shrink()
+    def shrink(self, most: int | None = None) -> None:
+        self.words.shrink(most)
+        self.stems.shrink(most)
 
 
 _TOKENIZERS: dict[str, WordTokenizer] = {}
@@ -105,8 +108,9 @@ def pieces(docs: DataFrame, tokenizer: str, window: int = WINDOW, piece: int = P
                 for start, length in cuts(len(ids) // 4, window, piece):
                     for column, value in zip(out, (doc_id, start, length, zlib.crc32(view[4 * start : 4 * (start + length)]), len(ids) // 4)):
                         column.append(value)
-            t.shrink()
+                t.shrink()
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in out], names=["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+        t.shrink(BETWEEN_TASKS)  # the worker goes on to other work, which needs the memory
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, PIECES)
 
