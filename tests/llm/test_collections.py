@@ -127,8 +127,57 @@ def test_repeated_passages_go_and_offsets_fit(spark):
     assert passages.without_repeats(docs.where("false")).count() == 0
 
 
-def test_repeated_lines_go_whatever_their_length(spark):
-    texts = {1: "Menu\nYes. No.\nOne text.", 2: "menu \n Another text.\nYes.  No.\nIts end.", 3: "Third. Yes. Menu", 4: "No. Yes.\nMenu\nMenu"}
+def test_repeated_paragraphs_go_whatever_their_length(spark):
+    texts = {
+        1: "Menu\nYes. No.\n\nOne text.",
+        2: "menu \n Yes.  No.\n \n Another text.\nMenu\nIts end.",  # the second "Menu" stands among lines of its own
+        3: "Third. Yes. Menu",
+        4: "Menu\n\nOne text.\n\nMenu\r\n\r\nOne\ntext.",
+    }
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     got = {r.doc_id: (r.text, r.n_removed) for r in passages.without_repeats(docs).collect()}
-    assert got == {1: (texts[1], 0), 2: ("Another text.\nIts end.", 2), 3: (texts[3], 0), 4: ("No. Yes.\n", 1)}
+    assert got == {1: (texts[1], 0), 2: ("Another text.\nMenu\nIts end.", 1), 3: (texts[3], 0), 4: ("Menu\n\nOne\ntext.", 1)}
+
+
+def _without_repeats(texts: dict[int, str | None], min_words: int) -> dict[int, str | None]:
+    """Repeated paragraphs and long runs of repeated units taken out in plain Python."""
+    seen, out = set(), dict(texts)
+
+    def again(*what) -> bool:
+        return what in seen or bool(seen.add(what))
+
+    for k, text in sorted(texts.items()):
+        starts, words, paragraphs, end = [], [], [], 0
+        for m in WORD.finditer(text or ""):
+            breaks = text.count("\n", end, m.start()) if starts else 2
+            if breaks > 1:
+                paragraphs.append([])
+            if breaks or words[-1][-1][-1] in ".!?":
+                paragraphs[-1].append(len(starts))
+                starts.append(m.start())
+                words.append([])
+            words[-1].append(_lower(m[0]))
+            end = m.end()
+        repeated = {n for n, w in enumerate(words) if again("unit", *w)}
+        whole = {n for p in paragraphs if again("paragraph", *(tuple(words[n]) for n in p)) for n in p}
+        run, gone = [], set(whole)
+        for n in range(len(starts) + 1):
+            if n in repeated | whole:
+                run.append(n)
+            else:
+                gone |= set(run) if sum(len(words[i]) for i in run) >= min_words else set()
+                run = []
+        if starts:
+            ends = [*starts[1:], len(text)]
+            out[k] = text[: starts[0]] + "".join(text[a:b] for n, (a, b) in enumerate(zip(starts, ends)) if n not in gone)
+    return out
+
+
+def test_repeats_equal_plain_python(spark):
+    rng = random.Random(4)
+    sentences = [" ".join(rng.choice(["red", "Blue", "é", "x1", "sea"]) + str(rng.randrange(9)) for _ in range(rng.randint(1, 9))) + rng.choice([".", "!", ""]) for _ in range(60)]
+    texts: dict[int, str | None] = {k: "".join(rng.choice(sentences) + rng.choice([" ", "\n", "\n\n"]) for _ in range(rng.randint(0, 12))) for k in range(120)}
+    texts |= {200: None, 201: " \n", 202: "long text. " * 4_000, 203: "one two\n" * 2_000 + "x" * 300_000}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in passages.without_repeats(docs).collect()}
+    assert got == _without_repeats(texts, passages.MIN_WORDS)

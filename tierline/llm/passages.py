@@ -1,10 +1,11 @@
 """Removal of passages that repeat across documents, by hashing their units.
 
 A unit is a line, or a sentence where a line holds several. Units and whole
-lines are compared in lower case (A-Z) and by their words only. Of equal ones
-the one in the smallest doc_id, and there the first, stays. Other whole lines
-are removed whatever their length, other units where they form a passage of some
-length, so short sentences that many documents share inside their lines stay.
+paragraphs (lines up to an empty one) are compared in lower case (A-Z) and by
+their words only. Of equal ones the one in the smallest doc_id, and there the
+first, stays. Other whole paragraphs are removed whatever their length, other
+units where they form a passage of some length, so a short line or sentence that
+many documents share inside text of their own stays.
 """
 
 from __future__ import annotations
@@ -19,8 +20,10 @@ from pyspark.sql import functions as F
 from .tables import documents, written
 from .words import IN_WORD, RADIX, mix, word_hashes
 
-#: Words of neighbouring repeated units that make a passage, if they are not whole lines.
+#: Words of neighbouring repeated units that make a passage, if they are not whole paragraphs.
 MIN_WORDS = 16
+#: Share of all units that makes one very common. No more than its inverse can be.
+COMMON = 1e-4
 
 CLEANED = "doc_id long, text string, n_removed long, removed array<struct<start:bigint, end:bigint, first_doc_id:bigint>>"
 
@@ -34,7 +37,7 @@ def _joined(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def units(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """First byte, number of words and line of each unit that has a word, and the hashes: of all units, then of all lines."""
+    """First byte, number of words and paragraph of each unit that has a word, and the hashes: of all units, then of all paragraphs."""
     hashes = word_hashes(text.lower())
     if not len(hashes):
         return (np.empty(0, np.int64),) * 4
@@ -46,11 +49,12 @@ def units(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     for mark in b".!?":
         stops |= b == mark
     last = np.flatnonzero(word[:-1] & ~word[1:])[: len(starts) - 1]
-    new_line = np.concatenate([[True], np.diff(np.searchsorted(np.flatnonzero(b == 10), starts)) > 0])
-    first = np.flatnonzero(new_line | np.concatenate([[True], stops[last]]))
+    breaks = np.diff(np.searchsorted(np.flatnonzero(b == 10), starts), prepend=-2)  # line ends before each word
+    first = np.flatnonzero((breaks > 0) | np.concatenate([[True], stops[last]]))
+    opens = breaks[first] > 1
     each, sizes = _joined(hashes, first)
-    lines, _ = _joined(each, np.flatnonzero(new_line[first]))
-    return starts[first], sizes, np.cumsum(new_line[first]) - 1, np.concatenate([each, lines]).view(np.int64)
+    paragraphs, _ = _joined(each, np.flatnonzero(opens))
+    return starts[first], sizes, np.cumsum(opens) - 1, np.concatenate([each, paragraphs]).view(np.int64)
 
 
 def _unit_rows(docs: DataFrame) -> DataFrame:
@@ -75,13 +79,13 @@ def without_units(text: bytes, repeated: dict[int, tuple[int, int]], min_words:
     """The text without its repeated passages, and where they were (in characters).
 
     `repeated` has the hash and the first document of each repeated unit by its
-    number in the text; lines are numbered after the last unit.
+    number in the text; paragraphs are numbered after the last unit.
     """
-    starts, words, line, hashes = units(text)
+    starts, words, paragraph, hashes = units(text)
     found = np.zeros(len(hashes), dtype=bool)
     for k, (value, _) in repeated.items():
         found[k : k + 1] = hashes[k : k + 1] == value
-    whole = found[len(starts) :][line]  # units of repeated lines
+    whole = found[len(starts) :][paragraph]  # units of repeated paragraphs
     runs: list[np.ndarray] = []
     for run in _runs(np.flatnonzero(found[: len(starts)] | whole)):
         runs += [run] if words[run].sum() >= min_words else _runs(run[whole[run]])
@@ -91,7 +95,7 @@ def without_units(text: bytes, repeated: dict[int, tuple[int, int]], min_words:
         before, gone = text[at:start].decode(), text[start:end].decode()
         characters += len(before)
         longest = max(run, key=lambda k: words[k])
-        removed.append({"start": characters, "end": characters + len(gone), "first_doc_id": repeated[len(starts) + line[longest] if whole[longest] else longest][1]})
+        removed.append({"start": characters, "end": characters + len(gone), "first_doc_id": repeated[len(starts) + paragraph[longest] if whole[longest] else longest][1]})
         characters += len(gone)
         kept.append(before)
         at = end
@@ -107,8 +111,12 @@ def without_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     treated alike, and extra columns of `docs` are ignored.
     """
     rows = written(_unit_rows(docs), "units")
-    repeated = rows.groupBy("hash").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "unit")).alias("first")).where("n > 1")
-    later = rows.join(repeated, "hash").where("doc_id <> first.doc_id OR unit <> first.unit")
+    repeated = written(rows.groupBy("hash").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "unit")).alias("first")).where("n > 1"), "repeated-units")
+    # Very common units are few, so every task can hold them; in a shuffle, all rows of one would meet in one task.
+    limit = rows.count() * COMMON
+    common = F.broadcast(repeated.where(F.col("n") > limit))
+    others = rows.join(common.select("hash"), "hash", "left_anti").join(repeated.where(F.col("n") <= limit), "hash")
+    later = rows.join(common, "hash").unionByName(others).where("doc_id <> first.doc_id OR unit <> first.unit")
     found = later.groupBy("doc_id").agg(F.collect_set(F.struct("unit", "hash", F.col("first.doc_id").alias("first"))).alias("repeated"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
