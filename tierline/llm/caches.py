@@ -23,7 +23,7 @@ class Memory(dict):
         return value
 
     def shrink(self, most: int | None = None) -> None:
-        """Keep half as many words as fit, if there are more than that; `most` is for this call only."""
+        """If there are more than `most` words (by default, as many as fit), keep the oldest, half as many as that."""
         most = self.most if most is None else most
         if len(self) > most:
             older = dict(islice(self.items(), most // 2))

@@ -27,7 +27,7 @@ WINDOW = 2048
 END_ID = 1
 #: Longest piece of what is left of a document after its whole windows.
 PIECE = 512
-#: Words that a Python worker remembers during a task, and twice as many as it takes on to the next.
+#: Words above which a Python worker forgets all but the oldest: during a task, and at its end.
 REMEMBERED = 300_000
 BETWEEN_TASKS = 80_000
 #: Pieces that are packed together, about.
