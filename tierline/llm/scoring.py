@@ -32,6 +32,8 @@ EXCERPT = 3000
 #: Steps over whole texts. Each takes its share of them, so that every text counts once.
 ROUNDS = 6
 RATE = 0.003
+#: Words whose sums one task makes, about, where the texts hold more than one such share for each core.
+TASK_WORDS = 200_000_000
 #: Parts in which the sums of all tasks are added up.
 BLOCKS = 64
 #: Most frequent words whose counts every task holds. The counts of all others are joined.
@@ -145,8 +147,11 @@ def started(docs: DataFrame, subwords: Subwords, max_texts: int = MAX_TEXTS) ->
     return training
 
 
-def summed(docs: DataFrame, ranks: str, model: Model) -> np.ndarray:
-    """The table of `Sums` over all texts. Tasks add up their own texts, then each block of rows is added up by one task."""
+def summed(docs: DataFrame, ranks: str, model: Model, words: int = 0) -> np.ndarray:
+    """The table of `Sums` over all texts, which hold about `words` words.
+
+    Tasks add up their own texts, then each block of rows is added up by one task.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = lexicon = None
@@ -186,8 +191,9 @@ def summed(docs: DataFrame, ranks: str, model: Model) -> np.ndarray:
     shared = docs.sparkSession.sparkContext.broadcast(model)
     schema = "block int, rows binary, sums binary"
     table = np.zeros(((height // BLOCKS + 1) * BLOCKS, ROW))
-    # One task for each core, as every task sends a table that hardly grows with its texts.
-    texts = docs.where("text IS NOT NULL").select(F.col("text").cast("binary").alias("text")).coalesce(docs.sparkSession.sparkContext.defaultParallelism)
+    # Few tasks, as each sends a table that hardly grows with its texts, but none so long that losing it costs hours.
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, words // TASK_WORDS)
+    texts = docs.where("text IS NOT NULL").select(F.col("text").cast("binary").alias("text")).coalesce(tasks)
     for r in texts.mapInArrow(run, schema).repartition("block").mapInArrow(add, schema).collect():
         rows, values = read(r.rows, r.sums)
         table[rows] = values
@@ -195,12 +201,12 @@ def summed(docs: DataFrame, ranks: str, model: Model) -> np.ndarray:
     return table[:height]
 
 
-def fit(docs: DataFrame, ranks: str) -> Model:
-    """Train on all texts. After its start, every step follows from sums over its share of the whole texts."""
+def fit(docs: DataFrame, ranks: str, words: int = 0) -> Model:
+    """Train on all texts, which hold `words` words. After its start, every step follows from sums over its share of the whole texts."""
     training = started(docs, Subwords(ranks))
     for k in range(ROUNDS):
         share = docs.where(F.pmod(F.xxhash64("doc_id", F.lit(2)), F.lit(ROUNDS)) == k)
-        training.go_on(summed(share, ranks, training.model), RATE * (1 - k / ROUNDS))
+        training.go_on(summed(share, ranks, training.model, words // ROUNDS), RATE * (1 - k / ROUNDS))
     return training.model
 
 
@@ -219,7 +225,7 @@ def score_documents(docs: DataFrame, ranks: str) -> DataFrame:
     words, vocabulary = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     ends = training.count()
     total, vocabulary = words + ends, vocabulary + (ends > 0)
-    model = fit(training, ranks)
+    model = fit(training, ranks, words)
     shared = docs.sparkSession.sparkContext.broadcast((model, most_frequent(counts)))
     below = float(np.log10(total + vocabulary + 1))
 
