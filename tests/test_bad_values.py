@@ -15,7 +15,7 @@ from tierline.operators.calibration import kmeans_cuts
 from tierline.plans import publish, stored
 from tierline.sources import profiles as sp
 from tierline.sources.erp import conform_receivables
-from tierline.streaming.movements import movement_stream
+from tierline.streaming.movements import STATE_STORE, StreamLayout, movement_stream, run_ingest
 
 
 def test_payment_times_of_any_precision(spark, sf0001):
@@ -61,6 +61,15 @@ def test_the_stream_reads_a_folder_of_parts(spark, sf0001, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out")).count() == movements.count()
 
 
+def test_small_files_share_a_batch(spark, sf0001, tmp_path):
+    movements = spark.read.parquet(f"{sf0001}/movements.parquet")
+    movements.repartition(6).write.parquet(str(tmp_path / "in" / "movements.parquet"))
+    layout = StreamLayout(str(tmp_path / "stream"))
+    run_ingest(spark, str(tmp_path / "in"), layout)
+    assert [n for n in os.listdir(f"{layout.checkpoint('clean')}/commits") if n.isdigit()] == ["0"]
+    assert spark.conf.get(STATE_STORE, None) is None
+
+
 def test_a_refresh_replaces_the_snapshot_and_an_upsert_is_kept(spark, sf0001, tmp_path):
     source = tmp_path / "source"
     source.mkdir()
