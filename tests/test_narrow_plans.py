@@ -9,6 +9,7 @@ import pytest
 
 from tierline.operators import calibration as ca
 from tierline.plans import jobs
+from tierline.sources.tables import ErpTables
 
 
 def _plan(df) -> str:
@@ -32,6 +33,13 @@ def test_copies_do_not_matter_to_spans(spark, sf0001, report):
     assert len(exchanges) == 1 and exchanges[0].startswith("customer_code#")
 
 
+def test_copies_are_compared_after_the_shuffle(spark, sf0001):
+    """A task never holds the rows of a whole file: nothing is grouped before the only exchange."""
+    plan = _plan(ErpTables(spark, sf0001).distinct_movements)
+    assert plan.count("Exchange ") == 1
+    assert "HashAggregate" not in plan[plan.index("Exchange ") :]
+
+
 def test_percentiles_of_a_common_value(spark):
     """Nine in ten values are equal; they are one counted row, and the percentiles stay exact."""
     values = np.concatenate([np.full(9_000, 5.0), np.random.default_rng(1).normal(5, 3, 1_000)])
