@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tierline.operators import calibration as ca
-from tierline.plans import jobs
+from tierline.plans import jobs, profile
 from tierline.sources.tables import ErpTables
 
 
@@ -40,6 +40,18 @@ def test_copies_are_compared_after_the_shuffle(spark, sf0001):
     assert "HashAggregate" not in plan[plan.index("Exchange ") :]
 
 
+def test_many_requested_codes_meet_metrics_and_not_movements(spark, sf0001, monkeypatch):
+    tables = ErpTables(spark, sf0001)
+    codes = tables.customers.select("customer_code").where("customer_code is not null").limit(20)
+    build = lambda: profile.build_profiles(tables.customers, tables.movements, tables.receivables, codes=codes).select("customer_code", "revenue_net", "entries")
+    few = build()
+    monkeypatch.setattr(profile, "BROADCAST_CODES_LIMIT", 0)
+    many = build()
+    plan = many._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("LeftSemi") < plan.index("Aggregate")
+    assert sorted(many.collect()) == sorted(few.collect()) != []
+
+
 def test_percentiles_of_a_common_value(spark):
     """Nine in ten values are equal; they are one counted row, and the percentiles stay exact."""
     values = np.concatenate([np.full(9_000, 5.0), np.random.default_rng(1).normal(5, 3, 1_000)])
