@@ -76,6 +76,15 @@ def test_word_ids_equal_the_library(text):
     assert packing.word_tokenizer(path).encode(text) == np.array(ids, dtype="<u4").tobytes()
 
 
+def test_plain_latin_words_need_only_their_merges(monkeypatch):
+    text = "Über ÉCOLE, (naïve) señor!! x### ... #!ß &&& plain"
+    path = os.path.join(FOLDER, "word_bpe_49k.json")
+    ids = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    words = packing.WordTokenizer(path)
+    monkeypatch.setattr(words, "tokenizer", None)
+    assert words.encode(text) == np.array(ids, dtype="<u4").tobytes()
+
+
 def test_differencing_balances_and_keeps_capacity():
     sizes = np.random.default_rng(2).integers(1, 512, 400)
     place = packing.shared_out(sizes)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import heapq
 import os
+import re
 import zlib
 from array import array
 
@@ -36,6 +37,15 @@ BLOCK = 2048
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 PACKED = PIECES + ", sequence_id long, offset long"
 
+#: Words of Latin letters between ASCII marks. An apostrophe is left out, as it can start a piece of its own.
+_MARKS = r"""[!-&(-/:-@\[-`{-~]*"""
+PLAIN = re.compile(f"({_MARKS})([A-Za-zÀ-ÖØ-öø-ÿ]*)({_MARKS})")
+#: The characters that stand for the UTF-8 bytes of the lower-case letters beyond ASCII; the vocabulary is written in them.
+_HIDDEN = [*range(33), *range(127, 161), 173]  # bytes that have no visible character of their own
+BYTE_LETTERS = {
+    letter: "".join(chr(256 + _HIDDEN.index(b) if b in _HIDDEN else b) for b in chr(letter).encode()) for letter in range(0xDF, 0x100)
+}
+
 
 class WordTokenizer:
     """Ids of whole texts from a tokenizer that treats the words between spaces on their own."""
@@ -48,19 +58,18 @@ class WordTokenizer:
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.merges = self.tokenizer.model
         self.words = Memory(self._word, REMEMBERED)
-        self.stems = Memory(self._encode, REMEMBERED)
+        self.stems = Memory(self._merged, REMEMBERED)
 
-    def _encode(self, text: str) -> bytes:
-        if text.isascii() and text.isalpha():
-            # Normalising such a word only lower-cases it, and it is not split: its merges are all that is left to do.
-            return array("I", [token.id for token in self.merges.tokenize(text.lower())]).tobytes()
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+    def _merged(self, text: str) -> bytes:
+        """The ids of lower-case letters or of marks: normalising leaves them as they are, so merging is all that is left to do."""
+        return array("I", [token.id for token in self.merges.tokenize(text if text.isascii() else text.translate(BYTE_LETTERS))]).tobytes()
 
     def _word(self, word: str) -> bytes:
-        # Plain letters and a final full stop or comma are encoded apart by the tokenizer as well.
-        if word[-1:] in (".", ",") and word.isascii() and word[:-1].isalpha():
-            return self.stems[word[:-1]] + self.stems[word[-1]]
-        return self.stems[word]
+        plain = PLAIN.fullmatch(word)
+        if plain:  # the tokenizer encodes letters and marks apart as well
+            before, letters, after = plain.groups()
+            return self.stems[before] + self.stems[letters.lower()] + self.stems[after]
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
