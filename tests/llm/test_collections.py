@@ -63,6 +63,32 @@ def test_near_copies_equal_all_pairs(docs, texts, width):
     assert near.near_copies(docs.where("false"), width).count() == 0
 
 
+def test_documents_just_below_the_limit_are_not_paired_up(spark, monkeypatch):
+    rng = random.Random(4)
+    base = [f"w{i}" for i in range(300)]
+    texts, sets = [], []
+    while len(texts) < 100:  # copies of one text with four new words each, all a little too different from each other
+        copy = list(base)
+        for at in rng.sample(range(5, 295), 4):
+            copy[at] = f"n{len(texts)}-{at}"
+        own = {tuple(copy[i : i + 5]) for i in range(296)}
+        if all(100 * len(own & s) < 80 * len(own | s) for s in sets):
+            texts.append(" ".join(copy))
+            sets.append(own)
+    texts.append(texts[0].replace("w0 ", "first "))
+    counts, write = [], near.written
+
+    def counted(df, name):
+        out = write(df, name)
+        counts.append(out.count())
+        return out
+
+    monkeypatch.setattr(near, "written", counted)
+    got = near.near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {k: k for k in range(100)} | {100: 0}
+    assert max(counts) <= near.TREES * len(texts)
+
+
 def test_exact_copies_equal_grouping(docs, texts, monkeypatch):
     monkeypatch.setattr(exact, "COMPARED", 16)
     groups: dict[str, list[int]] = {}

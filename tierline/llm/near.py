@@ -15,7 +15,7 @@ different components is compared.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -166,8 +166,8 @@ def _compared(rows: dict[str, np.ndarray], percent: int, reach: int | None) -> t
     return a, b, same
 
 
-def _candidates(members: DataFrame, percent: int, reach: int | None = None) -> DataFrame:
-    """Pairs a < b of keys that may be similar, from rows of (node, tree, block, key, component, probe, signature, far)."""
+def _by_group(members: DataFrame, compare: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """What `compare` makes of the rows of whole groups, sorted by group and key."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
@@ -177,23 +177,76 @@ def _candidates(members: DataFrame, percent: int, reach: int | None = None) -> D
             last = int(np.searchsorted(group, group[-1])) if len(group) else 0  # the last group may go on in the next batch
             rest = table.slice(last)
             if last:
-                yield compare(table.slice(0, last))
+                yield from compare(table.slice(0, last).combine_chunks()).to_batches()
         if rest is not None and len(rest):
-            yield compare(rest)
+            yield from compare(rest.combine_chunks()).to_batches()
 
-    def compare(table: pa.Table) -> pa.RecordBatch:
-        table = table.combine_chunks()
+    return members.repartition("group").sortWithinPartitions("group", "key").mapInArrow(run, schema)
+
+
+def _matches(table: pa.Table, percent: int, reach: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """`_compared` for rows of (group, tree, key, component, probe, signature, far)."""
+    rows = {c: table[c].to_numpy() for c in ("group", "component", "probe", "tree")}
+    rows["signature"] = np.frombuffer(b"".join(table["signature"].to_pylist()), dtype=np.uint8).reshape(-1, ORDERS)
+    rows["far"] = table["far"].combine_chunks().flatten().to_numpy().reshape(-1, TREES)
+    return _compared(rows, percent, reach)
+
+
+def _best_matches(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs a < b of keys that may be similar: the best match of each component in a group."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        a, b, _ = _matches(table, percent, REACH)
         key = table["key"].to_numpy()
-        rows = {c: table[c].to_numpy() for c in ("group", "component", "probe", "tree")}
-        rows["signature"] = np.frombuffer(b"".join(table["signature"].to_pylist()), dtype=np.uint8).reshape(-1, ORDERS)
-        rows["far"] = table["far"].combine_chunks().flatten().to_numpy().reshape(-1, TREES)
-        a, b, same = _compared(rows, percent, reach)
-        a, b = key[a], key[b]
-        return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(same.astype(np.int64))], names=["a", "b", "same"])
+        return pa.table({"a": np.minimum(key[a], key[b]), "b": np.maximum(key[a], key[b])})
+
+    return _by_group(members, compare, "a long, b long").distinct()
+
+
+def _matched(members: DataFrame, percent: int) -> DataFrame:
+    """The rows that may be similar to another one of their group."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        a, b, _ = _matches(table, percent)
+        return table.select(["group", "tree", "key", "component", "probe"]).take(np.union1d(a, b).astype(np.int64))
+
+    return _by_group(members, compare, "group long, tree int, key long, component long, probe boolean")
 
-    rows = members.select(F.xxhash64("node", "block").alias("group"), "key", "component", "probe", "tree", "signature", "far")
-    found = rows.repartition("group").sortWithinPartitions("group", "key").mapInArrow(run, "a long, b long, same long")
-    return found.groupBy("a", "b").agg(F.max("same").alias("same"))
+
+def _links_within(members: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links a, b that join all similar members of each group, found on their full `text` (binary).
+
+    Members that earlier links of the group already join are not compared
+    again. So there are fewer links than members, also where very many pairs
+    are nearly similar enough.
+    """
+
+    def compare(table: pa.Table) -> pa.Table:
+        a, b, same = _matches(table, percent)
+        key, text, sets = table["key"].to_numpy(), table["text"], _Sets(width)
+        root = list(range(len(key)))
+
+        def find(x: int) -> int:
+            while root[x] != x:
+                root[x] = x = root[root[x]]
+            return x
+
+        links = []
+        for at in np.lexsort((b, a, -same)):  # the likeliest first
+            x, y = int(a[at]), int(b[at])
+            if find(x) != find(y) and _alike(sets[text[x].as_py()], sets[text[y].as_py()], percent):
+                root[find(x)] = find(y)
+                links.append((x, y))
+        found = np.array(links, dtype=np.int64).reshape(-1, 2)
+        return pa.table({"a": key[found[:, 0]], "b": key[found[:, 1]]})
+
+    return _by_group(members, compare, "a long, b long")
+
+
+def _alike(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two shingle sets are as similar as asked."""
+    shared = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * shared >= percent * (len(a) + len(b) - shared)
 
 
 class _Sets(dict):
@@ -221,9 +274,7 @@ def similar(width: int, percent: int) -> Column:
         sets = _Sets(width)
         out = []
         for a, b in zip(first, second):
-            a, b = sets[a.as_py()], sets[b.as_py()]
-            shared = len(np.intersect1d(a, b, assume_unique=True))
-            out.append(100 * shared >= percent * (len(a) + len(b) - shared))
+            out.append(_alike(sets[a.as_py()], sets[b.as_py()], percent))
         return pa.array(out, pa.bool_())
 
     return run(F.col("text_a"), F.col("text_b"))
@@ -252,29 +303,27 @@ def near_copies(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) ->
     nodes = written(_tree_nodes(sets), "tree-nodes")
     signed = sets.select("key", "signature", F.col("nodes.far").alias("far"))
 
-    def confirmed(pairs: DataFrame, name: str) -> DataFrame:
-        used = pairs.select(F.col("a").alias("key")).union(pairs.select(F.col("b").alias("key"))).distinct()
-        return written(_confirmed(pairs, _texts(docs, sets, used), width, percent), name)
-
     # The best matches: of each document in the first tree, then between what is still apart in the others.
-    roots = tried = None
+    roots = None
     for trees in (F.col("tree") == 0, F.col("tree") > 0):
         left = _apart(nodes.where(trees), roots)
         block = F.pmod(F.xxhash64("key", "node"), F.ceil(F.col("size") / BLOCK))
-        members = left.select("node", "tree", block.alias("block"), "key", "component", F.lit(True).alias("probe")).join(signed, "key")
-        best = written(_candidates(members, percent, REACH), "best-matches")
-        roots = joined(roots, confirmed(best, "confirmed"))
-        tried = best if tried is None else tried.union(best)
+        members = left.select(F.xxhash64("node", block).alias("group"), "tree", "key", "component", F.lit(True).alias("probe"))
+        best = written(_best_matches(members.join(signed, "key"), percent), "best-matches")
+        used = best.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+        roots = joined(roots, written(_confirmed(best, _texts(docs, sets, used), width, percent), "confirmed"))
 
     # All pairs of a node that are still in different components.
     left = written(_apart(nodes, roots), "unlinked")
     blocks = F.ceil(F.col("size") / BLOCK)
     # Rows outside a node's main component meet all of its blocks; the others stay in their own.
     spread = F.when(F.col("probe"), F.sequence(F.lit(0).cast("long"), blocks - 1)).otherwise(F.array(F.pmod(F.xxhash64("key", "node"), blocks)))
-    members = left.select("node", "tree", F.explode(spread).alias("block"), "key", "component", "probe").join(signed, "key")
-    rest = written(_candidates(members, percent).join(tried, ["a", "b"], "left_anti"), "other-matches")
+    members = left.select("node", "tree", F.explode(spread).alias("block"), "key", "component", "probe")
+    members = members.select(F.xxhash64("node", "block").alias("group"), "tree", "key", "component", "probe")
+    rest = written(_matched(members.join(signed, "key"), percent), "other-matches")
     if not rest.isEmpty():
-        roots = joined(roots, confirmed(rest, "confirmed"))
+        texts = _texts(docs, sets, rest.select("key").distinct())
+        roots = joined(roots, written(_links_within(rest.join(signed, "key").join(texts, "key"), width, percent), "confirmed"))
 
     return _labelled(rows.select("doc_id", "n_shingles", "key"), roots)
 
