@@ -9,8 +9,11 @@ import pytest
 
 from tierline.operators import calibration as ca
 from tierline.plans import jobs, profile
+from tierline.sources import erp
 from tierline.sources.tables import ErpTables
 
+from .builders import SALE, movement, movements_df
+
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
@@ -40,6 +43,15 @@ def test_copies_are_compared_after_the_shuffle(spark, sf0001):
     assert "HashAggregate" not in plan[plan.index("Exchange ") :]
 
 
+def test_large_tables_are_compared_in_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(erp, "COMPARED_ROWS", 10)
+    rows = [movement(f"m{k % 150}", "c", SALE, "S", False, k % 150) for k in range(200)]
+    raw = movements_df(spark, rows)
+    assert erp.movement_partitions(raw.limit(80)) is None  # the session has 8
+    found = erp.conform_movements(raw, erp.movement_partitions(raw))
+    assert found.rdd.getNumPartitions() == 20 and found.count() == 150
+
+
 def test_many_requested_codes_meet_metrics_and_not_movements(spark, sf0001, monkeypatch):
     tables = ErpTables(spark, sf0001)
     codes = tables.customers.select("customer_code").where("customer_code is not null").limit(20)
