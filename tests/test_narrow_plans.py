@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from tierline.operators import calibration as ca
+from tierline.operators.metrics import movement_and_brand_metrics
 from tierline.plans import jobs, profile
 from tierline.sources import erp
 from tierline.sources.tables import ErpTables
@@ -43,6 +44,18 @@ def test_copies_are_compared_after_the_shuffle(spark, sf0001):
     assert "HashAggregate" not in plan[plan.index("Exchange ") :]
 
 
+def test_profile_metrics_shuffle_figures_and_not_texts(spark):
+    """Copies count once, and equal movements with their own ids count each."""
+    sale = lambda mid: movement(mid, "c", SALE, "S", False, 1_750_000_000, final=5.0, qty=2.0, brand="X")
+    metrics = movement_and_brand_metrics(erp.type_movements(movements_df(spark, [sale("m1"), sale("m1"), sale("m2")])))
+    shuffled = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", _plan(metrics))
+    assert any("movement_id#" in keys for keys in shuffled)
+    assert not any(text in keys for keys in shuffled for text in ("event#", "plain_amount#", "gross_amount#"))
+    (row,) = metrics.collect()
+    assert (row["revenue_sales"], row["units_bought"]) == (10, 4)
+    assert [tuple(b) for b in row["brand_values"]] == [("X", 10)]
+
+
 def test_large_tables_are_compared_in_more_partitions(spark, monkeypatch):
     monkeypatch.setattr(erp, "COMPARED_ROWS", 10)
     rows = [movement(f"m{k % 150}", "c", SALE, "S", False, k % 150) for k in range(200)]
