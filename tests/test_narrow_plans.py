@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from tierline.operators import calibration as ca
+from tierline.operators import documents
 from tierline.operators.metrics import movement_and_brand_metrics
 from tierline.plans import jobs, profile
 from tierline.sources import erp
@@ -86,3 +87,11 @@ def test_percentiles_of_a_common_value(spark):
     got = ca.exact_percentiles(df, "v", {"a": probs, "b": [50], "c": [50]}, group="g")
     want = {("a", p): np.percentile(values, p) for p in probs} | {("b", 50): 1.0}
     assert got == pytest.approx(want)
+
+
+def test_documents_are_parsed_once_to_choose_and_once_to_read(spark):
+    """The rest of a plan that publishes documents works with the code that was read, not with the text."""
+    docs = spark.createDataFrame([("d1", '{"customer_code": "c"}'), ("d2", "[1]"), ("d3", '{"customer_code"')], "doc_id string, body string")
+    usable = documents.coded_documents(docs.repartition(2)).filter("usable").select("doc_id", "body_code")
+    assert _plan(usable).lower().count("parsejson") <= 2
+    assert [tuple(r) for r in usable.collect()] == [("d1", "c")]
