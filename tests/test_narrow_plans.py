@@ -57,6 +57,12 @@ def test_profile_metrics_shuffle_figures_and_not_texts(spark):
     assert [tuple(b) for b in row["brand_values"]] == [("X", 10)]
 
 
+def test_brand_lists_are_collected_after_the_last_shuffle(spark, sf0001):
+    plan = _plan(movement_and_brand_metrics(ErpTables(spark, sf0001).movements))
+    assert "collect_list" in plan
+    assert "collect_list" not in plan[plan.index("Exchange hashpartitioning(customer_code#") :]
+
+
 def test_large_tables_are_compared_in_more_partitions(spark, monkeypatch):
     monkeypatch.setattr(erp, "COMPARED_ROWS", 10)
     rows = [movement(f"m{k % 150}", "c", SALE, "S", False, k % 150) for k in range(200)]
